@@ -1,129 +1,64 @@
-"""Running aggregates in a key's order, spread evenly over tasks.
+"""Running aggregates in a key's order, without gathering a key into one task.
 
 A running sum per buyer, or a running maximum per topic partition, is a
-prefix scan over each key's rows in a fixed order. A window function would
-put every row of a key into one task; a key holding a third of the table
-would then run alone. Instead the rows are range-partitioned on (key,
-order), which splits a hot key over many tasks of similar size. Each task
-scans its own rows (vectorised, in pandas) and the per-task totals of a key
-are carried into the tasks that follow. Only a key that straddles a task
-boundary needs a carry, so at most one row per task is carried: that table
-is bounded by the number of tasks and is joined by broadcast.
+prefix scan over each key's rows in a fixed order. A plain window function
+partitioned by the key puts all of a key's rows into one task, so a key
+holding a third of the table would run alone. Here each key's rows are cut
+into chunks by a column that rises with the order (an hour of the order
+time, a range of offsets): the scan runs per (key, chunk), which spreads a
+hot key over many tasks, and each chunk then adds the totals of the key's
+earlier chunks. The table of chunk totals has one row per (key, chunk), far
+smaller than the rows, and its per-key window sees only a key's chunks.
 
-Supported aggregates are associative: 'sum', 'count' and 'max'.
+Everything is a deterministic DataFrame plan; supported aggregates are the
+associative 'sum', 'count' and 'max'.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyledger._workers import ship_by_value
 
-ship_by_value(__name__)
+def _agg(how: str, src: str) -> Column:
+    if how == "count":
+        return F.count(F.lit(1))
+    if how == "max":
+        return F.max(src)
+    return F.sum(src)
 
 
-def _scan_partition(batches, key: str, specs: list[tuple[str, str, str]], inclusive: bool):
-    """Local prefix scan of one task's rows (already sorted by key, order)."""
-    carry_key = None
-    carry: dict[str, float] = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf[key].to_numpy(object)
-        same_as_prev = np.zeros(len(pdf), dtype=bool)
-        same_as_prev[1:] = keys[1:] == keys[:-1]
-        if carry_key is not None:
-            same_as_prev[0] = keys[0] == carry_key
-        group = np.cumsum(~same_as_prev)
-        for out, how, src in specs:
-            vals = (np.ones(len(pdf), dtype=np.int64) if how == "count"
-                    else pdf[src].to_numpy())
-            s = pd.Series(vals)
-            if how in ("sum", "count"):
-                run = s.groupby(group).cumsum()
-            else:
-                run = s.groupby(group).cummax()
-            run = run.to_numpy()
-            if carry_key is not None and same_as_prev[0]:
-                c = carry.get(out)
-                first = group == group[0]
-                if c is not None:
-                    if how in ("sum", "count"):
-                        run = np.where(first, run + c, run)
-                    else:
-                        run = np.where(first, np.where(pd.isna(run), c, np.fmax(run, c)), run)
-            if not inclusive:
-                prev = np.empty(len(run), dtype=object)
-                prev[1:] = run[:-1]
-                prev[0] = carry.get(out) if (carry_key is not None and same_as_prev[0]) else None
-                prev[~same_as_prev] = None
-                pdf[out] = prev
-            else:
-                pdf[out] = run
-            carry[out] = run[-1]
-        carry_key = keys[-1]
-        yield pdf
+def _combine(how: str, local: Column, carry: Column) -> Column:
+    if how == "max":
+        return (F.when(carry.isNull(), local).when(local.isNull(), carry)
+                 .otherwise(F.greatest(local, carry)))
+    return F.when(carry.isNull(), local).otherwise(F.coalesce(local, F.lit(0)) + carry)
 
 
-def prefix_scan(df: DataFrame, key: str, order: list[str], specs: list[tuple[str, str, str]],
-                inclusive: bool = True, out_types: dict[str, T.DataType] | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+def prefix_scan(df: DataFrame, key: str, order: list[str], chunk: Column,
+                specs: list[tuple[str, str, str]], inclusive: bool = True) -> DataFrame:
     """Add running aggregates per ``key`` in ``order``.
 
-    ``specs`` lists (output column, 'sum' | 'count' | 'max', source column).
-    ``inclusive`` includes the current row; otherwise the aggregate is over
-    the rows strictly before it (null for a key's first row). Sources of
-    'sum' and 'max' must be integral or timestamps cast to integers by the
-    caller, so that sums are exact.
+    ``chunk`` must not decrease along ``order`` within a key. ``specs``
+    lists (output column, 'sum' | 'count' | 'max', source column).
+    ``inclusive`` includes the current row; otherwise the aggregate covers
+    the rows strictly before it (null for a key's first row).
     """
-    out_types = out_types or {}
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
-    ranged = ranged.withColumn("_task", F.spark_partition_id())
-    fields = list(ranged.schema.fields)
-    for out, how, src in specs:
-        dt = out_types.get(out, T.LongType())
-        fields.append(T.StructField(out, dt))
-    schema = T.StructType(fields)
-
-    def fn(batches):
-        yield from _scan_partition(batches, key, specs, inclusive)
-
-    local = ranged.mapInPandas(fn, schema)
-    # Totals of each (task, key); only keys seen by more than one task need
-    # a carry from the tasks before.
-    tot_aggs = []
-    for out, how, src in specs:
-        if how == "max":
-            tot_aggs.append(F.max(src).alias(out))
-        elif how == "count":
-            tot_aggs.append(F.count(F.lit(1)).alias(out))
-        else:
-            tot_aggs.append(F.sum(src).alias(out))
-    totals = ranged.groupBy("_task", key).agg(*tot_aggs)
-    w_prev = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    carried = [(F.max if how == "max" else F.sum)(out).over(w_prev).alias(f"_c_{out}")
-               for out, how, _ in specs]
-    carries = (totals.withColumn("_tasks", F.count(F.lit(1)).over(Window.partitionBy(key)))
-                     .filter(F.col("_tasks") > 1)
-                     .select("_task", key, *carried)
-                     .filter(F.col(f"_c_{specs[0][0]}").isNotNull()))
-    # At most one key per task continues from earlier tasks: the carry
-    # table has at most one row per task, so broadcasting it is safe.
-    j = local.join(F.broadcast(carries), ["_task", key], "left")
-    cols = []
+    d = df.withColumn("_chunk", chunk)
+    frame_end = Window.currentRow if inclusive else -1
+    w_local = (Window.partitionBy(key, "_chunk").orderBy(*order)
+                     .rowsBetween(Window.unboundedPreceding, frame_end))
+    local = d.select("*", *[_agg(how, src).over(w_local).alias(f"_l_{out}") for out, how, src in specs])
+    totals = d.groupBy(key, "_chunk").agg(*[_agg(how, src).alias(f"_t_{out}") for out, how, src in specs])
+    w_prev = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(key, "_chunk", *[
+        (F.max if how == "max" else F.sum)(f"_t_{out}").over(w_prev).alias(f"_c_{out}")
+        for out, how, _ in specs])
+    j = local.join(carries, [key, "_chunk"], "left")
+    outs = []
     for out, how, _ in specs:
-        c = F.col(f"_c_{out}")
-        base = F.col(out)
-        if how == "max":
-            v = F.when(c.isNull(), base).when(base.isNull(), c).otherwise(F.greatest(base, c))
-        else:
-            v = F.when(c.isNull(), base).otherwise(F.coalesce(base, F.lit(0)) + c)
-        cols.append(v.cast(out_types.get(out, T.LongType())).alias(out))
-    keep = [c for c in df.columns]
-    return j.select(*keep, *cols)
+        v = _combine(how, F.col(f"_l_{out}"), F.col(f"_c_{out}"))
+        if how == "count":
+            v = F.coalesce(v, F.lit(0)) if inclusive else v
+        outs.append(v.alias(out))
+    return j.select(*df.columns, *outs)

@@ -9,13 +9,13 @@ their table names. They are written independently of the Spark plans.
 # (integer, or a string of digits).
 DECODED_ORDERS_SQL = r"""
 WITH r AS (
-  SELECT DISTINCT "partition", "offset", "timestamp" AS record_ts, decode(value) AS v
+  SELECT DISTINCT "partition", "offset", "timestamp" AS record_ts, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
   FROM order_records WHERE value IS NOT NULL
 ), t AS (
-  SELECT *, json_type(v, '$.userName') AS tu, json_type(v, '$.itemName') AS ti,
-         json_type(v, '$.transactionDate') AS tt, json_type(v, '$.quantity') AS tq,
-         json_extract_string(v, '$.transactionDate') AS st, json_extract_string(v, '$.quantity') AS sq
-  FROM r WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
+  SELECT *, json_type(jv, '$.userName') AS tu, json_type(jv, '$.itemName') AS ti,
+         json_type(jv, '$.transactionDate') AS tt, json_type(jv, '$.quantity') AS tq,
+         json_extract_string(jv, '$.transactionDate') AS st, json_extract_string(jv, '$.quantity') AS sq
+  FROM r WHERE json_valid(v) AND json_type(jv) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
 ), c AS (
   SELECT *,
     CASE WHEN tt IS NULL OR tt = 'NULL' THEN 0
@@ -25,62 +25,62 @@ WITH r AS (
          WHEN tq IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(sq AS BIGINT)
          WHEN tq = 'VARCHAR' AND regexp_full_match(sq, '[0-9]+') THEN TRY_CAST(sq AS BIGINT) END AS qn
   FROM t
-  WHERE list_has_all(['userName', 'itemName', 'transactionDate', 'quantity'], json_keys(v))
+  WHERE list_has_all(['userName', 'itemName', 'transactionDate', 'quantity'], json_keys(jv))
     AND coalesce(tu, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(ti, 'NULL') IN ('VARCHAR', 'NULL')
 )
 SELECT "partition", "offset", record_ts,
-       json_extract_string(v, '$.userName') AS user_name,
-       json_extract_string(v, '$.itemName') AS item_name,
+       json_extract_string(jv, '$.userName') AS user_name,
+       json_extract_string(jv, '$.itemName') AS item_name,
        make_timestamp(td * 1000) AS ts, CAST(qn AS INTEGER) AS quantity
 FROM c WHERE td IS NOT NULL AND qn BETWEEN -2147483648 AND 2147483647
 """
 
 CURRENT_USERS_SQL = r"""
 WITH r AS (
-  SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, decode(value) AS v
+  SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
   FROM user_records WHERE key IS NOT NULL
 ), ok AS (
   SELECT * FROM r
   WHERE v IS NULL OR (
-    json_valid(v) AND json_type(v) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
-    AND list_has_all(['name', 'address', 'gender', 'age'], json_keys(v))
-    AND coalesce(json_type(v, '$.name'), 'NULL') IN ('VARCHAR', 'NULL')
-    AND coalesce(json_type(v, '$.address'), 'NULL') IN ('VARCHAR', 'NULL')
-    AND coalesce(json_type(v, '$.gender'), 'NULL') IN ('VARCHAR', 'NULL')
-    AND (coalesce(json_type(v, '$.age'), 'NULL') = 'NULL'
-         OR (json_type(v, '$.age') IN ('BIGINT', 'UBIGINT')
-             AND TRY_CAST(json_extract_string(v, '$.age') AS BIGINT) BETWEEN -2147483648 AND 2147483647)
-         OR (json_type(v, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.age'), '[0-9]+')
-             AND TRY_CAST(json_extract_string(v, '$.age') AS BIGINT) BETWEEN -2147483648 AND 2147483647)))
+    json_valid(v) AND json_type(jv) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
+    AND list_has_all(['name', 'address', 'gender', 'age'], json_keys(jv))
+    AND coalesce(json_type(jv, '$.name'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.address'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.gender'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND (coalesce(json_type(jv, '$.age'), 'NULL') = 'NULL'
+         OR (json_type(jv, '$.age') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract_string(jv, '$.age') AS BIGINT) BETWEEN -2147483648 AND 2147483647)
+         OR (json_type(jv, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(jv, '$.age'), '[0-9]+')
+             AND TRY_CAST(json_extract_string(jv, '$.age') AS BIGINT) BETWEEN -2147483648 AND 2147483647)))
 ), latest AS (
   SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1
 )
-SELECT k AS name, json_extract_string(v, '$.address') AS address,
-       json_extract_string(v, '$.gender') AS gender,
-       CAST(coalesce(TRY_CAST(json_extract_string(v, '$.age') AS BIGINT), 0) AS INTEGER) AS age,
+SELECT k AS name, json_extract_string(jv, '$.address') AS address,
+       json_extract_string(jv, '$.gender') AS gender,
+       CAST(coalesce(TRY_CAST(json_extract_string(jv, '$.age') AS BIGINT), 0) AS INTEGER) AS age,
        "timestamp" AS updated_at, "partition" AS source_partition, "offset" AS source_offset
 FROM latest WHERE v IS NOT NULL
 """
 
 CURRENT_PRODUCTS_SQL = r"""
 WITH r AS (
-  SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, decode(value) AS v
+  SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS k, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
   FROM product_records WHERE key IS NOT NULL
 ), ok AS (
   SELECT * FROM r
   WHERE v IS NULL OR (
-    json_valid(v) AND json_type(v) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
-    AND list_has_all(['itemName', 'address', 'type', 'price'], json_keys(v))
-    AND coalesce(json_type(v, '$.itemName'), 'NULL') IN ('VARCHAR', 'NULL')
-    AND coalesce(json_type(v, '$.address'), 'NULL') IN ('VARCHAR', 'NULL')
-    AND coalesce(json_type(v, '$.type'), 'NULL') IN ('VARCHAR', 'NULL')
-    AND coalesce(json_type(v, '$.price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+    json_valid(v) AND json_type(jv) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
+    AND list_has_all(['itemName', 'address', 'type', 'price'], json_keys(jv))
+    AND coalesce(json_type(jv, '$.itemName'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.address'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.type'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
 ), latest AS (
   SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1
 )
-SELECT k AS item_name, json_extract_string(v, '$.address') AS address,
-       json_extract_string(v, '$.type') AS type,
-       coalesce(TRY_CAST(json_extract_string(v, '$.price') AS DOUBLE), 0.0) AS price,
+SELECT k AS item_name, json_extract_string(jv, '$.address') AS address,
+       json_extract_string(jv, '$.type') AS type,
+       coalesce(TRY_CAST(json_extract_string(jv, '$.price') AS DOUBLE), 0.0) AS price,
        "timestamp" AS updated_at, "partition" AS source_partition, "offset" AS source_offset
 FROM latest WHERE v IS NOT NULL
 """
@@ -116,3 +116,388 @@ ALL = {
     "local_sales_by_gender": LOCAL_SALES_BY_GENDER_SQL,
     "sales_by_region_gender": SALES_BY_REGION_GENDER_SQL,
 }
+
+ORDER_RECORD_REJECTS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT "partition", "offset", decode(key) AS key_text, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv FROM order_records
+), c AS (
+  SELECT *, v IS NOT NULL AND json_valid(v) AND json_type(jv) = 'OBJECT' AND regexp_matches(v, '\}\s*$') AS is_obj
+  FROM r
+), f AS (
+  SELECT *,
+    is_obj AND list_has_all(['userName', 'itemName', 'transactionDate', 'quantity'], json_keys(jv))
+    AND coalesce(json_type(jv, '$.userName'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.itemName'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND (coalesce(json_type(jv, '$.transactionDate'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+         OR (json_type(jv, '$.transactionDate') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(jv, '$.transactionDate'), '[0-9]+')
+             AND TRY_CAST(json_extract_string(jv, '$.transactionDate') AS BIGINT) IS NOT NULL))
+    AND (coalesce(json_type(jv, '$.quantity'), 'NULL') = 'NULL'
+         OR (json_type(jv, '$.quantity') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+             AND (json_type(jv, '$.quantity') <> 'VARCHAR' OR regexp_full_match(json_extract_string(jv, '$.quantity'), '[0-9]+'))
+             AND TRY_CAST(json_extract_string(jv, '$.quantity') AS BIGINT) BETWEEN -2147483648 AND 2147483647)) AS fields_ok
+  FROM c
+)
+SELECT "partition", "offset", key_text,
+       CASE WHEN v IS NULL THEN 'null_value' WHEN NOT is_obj THEN 'bad_json' ELSE 'bad_field' END AS reason,
+       v AS raw_value
+FROM f WHERE v IS NULL OR NOT is_obj OR NOT fields_ok
+"""
+
+# Decoded profile and listing versions, one per kept record.
+DECODED_USERS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" AS record_ts, decode(key) AS name_key, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
+  FROM user_records
+)
+SELECT "partition", "offset", record_ts, name_key,
+       json_extract_string(jv, '$.name') AS name, json_extract_string(jv, '$.address') AS address,
+       json_extract_string(jv, '$.gender') AS gender,
+       CASE WHEN v IS NULL THEN NULL
+            ELSE CAST(coalesce(TRY_CAST(json_extract_string(jv, '$.age') AS BIGINT), 0) AS INTEGER) END AS age,
+       v IS NULL AS deleted
+FROM r
+WHERE v IS NULL OR (
+    json_valid(v) AND json_type(jv) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
+    AND list_has_all(['name', 'address', 'gender', 'age'], json_keys(jv))
+    AND coalesce(json_type(jv, '$.name'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.address'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.gender'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND (coalesce(json_type(jv, '$.age'), 'NULL') = 'NULL'
+         OR (json_type(jv, '$.age') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+             AND (json_type(jv, '$.age') <> 'VARCHAR' OR regexp_full_match(json_extract_string(jv, '$.age'), '[0-9]+'))
+             AND TRY_CAST(json_extract_string(jv, '$.age') AS BIGINT) BETWEEN -2147483648 AND 2147483647)))
+"""
+
+DECODED_ITEMS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" AS record_ts, decode(key) AS item_key, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
+  FROM product_records
+)
+SELECT "partition", "offset", record_ts, item_key,
+       json_extract_string(jv, '$.itemName') AS item_name, json_extract_string(jv, '$.address') AS address,
+       json_extract_string(jv, '$.type') AS type,
+       CASE WHEN v IS NULL THEN NULL
+            ELSE coalesce(TRY_CAST(json_extract_string(jv, '$.price') AS DOUBLE), 0.0) END AS price,
+       v IS NULL AS deleted
+FROM r
+WHERE v IS NULL OR (
+    json_valid(v) AND json_type(jv) = 'OBJECT' AND regexp_matches(v, '\}\s*$')
+    AND list_has_all(['itemName', 'address', 'type', 'price'], json_keys(jv))
+    AND coalesce(json_type(jv, '$.itemName'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.address'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.type'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(jv, '$.price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+"""
+
+USER_VERSIONS_SQL = f"""
+WITH d AS ({DECODED_USERS_SQL}),
+s AS (
+  SELECT *, lag(deleted) OVER w AS p_del, lag(name) OVER w AS p_name, lag(address) OVER w AS p_addr,
+         lag(gender) OVER w AS p_gender, lag(age) OVER w AS p_age, row_number() OVER w AS rn
+  FROM d WHERE name_key IS NOT NULL WINDOW w AS (PARTITION BY name_key ORDER BY "offset")
+), e AS (
+  SELECT *, NOT deleted AND (rn = 1 OR p_del OR NOT (name IS NOT DISTINCT FROM p_name
+         AND address IS NOT DISTINCT FROM p_addr AND gender IS NOT DISTINCT FROM p_gender
+         AND age IS NOT DISTINCT FROM p_age)) AS opens
+  FROM s
+), ev AS (
+  SELECT *, lead(record_ts) OVER (PARTITION BY name_key ORDER BY "offset") AS valid_to
+  FROM e WHERE opens OR deleted
+)
+SELECT name_key AS name, address, gender, age, record_ts AS valid_from, valid_to,
+       valid_to IS NULL AS is_current, "offset" AS source_offset
+FROM ev WHERE opens
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH d AS ({DECODED_ITEMS_SQL}),
+s AS (
+  SELECT *, lag(deleted) OVER w AS p_del, lag(price) OVER w AS p_price, row_number() OVER w AS rn
+  FROM d WHERE item_key IS NOT NULL WINDOW w AS (PARTITION BY item_key ORDER BY "offset")
+), e AS (
+  SELECT *, NOT deleted AND (rn = 1 OR p_del OR price IS DISTINCT FROM p_price) AS starts FROM s
+), ev AS (
+  SELECT *, lead(record_ts) OVER (PARTITION BY item_key ORDER BY "offset") AS valid_to
+  FROM e WHERE starts OR deleted
+), p AS (SELECT * FROM ev WHERE starts)
+SELECT item_key AS item_name, price,
+       lag(price) OVER (PARTITION BY item_key ORDER BY "offset") AS previous_price,
+       record_ts AS valid_from, valid_to, "offset" AS source_offset
+FROM p
+"""
+
+PARTITION_OFFSETS_SQL = r"""
+WITH a AS (SELECT topic, "partition", "offset" FROM order_records UNION ALL
+           SELECT topic, "partition", "offset" FROM user_records UNION ALL
+           SELECT topic, "partition", "offset" FROM product_records UNION ALL
+           SELECT topic, "partition", "offset" FROM word_records)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset,
+       count(DISTINCT "offset") AS records
+FROM a GROUP BY topic, "partition"
+"""
+
+ALL_RECORDS_SQL = r"""
+SELECT DISTINCT * FROM (SELECT * FROM order_records UNION ALL SELECT * FROM user_records UNION ALL
+                        SELECT * FROM product_records UNION ALL SELECT * FROM word_records)
+"""
+
+DEDUPE_ARCHIVED_RECORDS_SQL = f"""
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM ({ALL_RECORDS_SQL})
+"""
+
+PARTITION_BALANCE_SQL = f"""
+SELECT topic, "partition", count(*) AS records, count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM ({ALL_RECORDS_SQL}) GROUP BY topic, "partition"
+"""
+
+HOT_KEY_REPORT_SQL = f"""
+WITH k AS (
+  SELECT topic, key, count(*) AS records FROM ({ALL_RECORDS_SQL}) WHERE key IS NOT NULL GROUP BY topic, key
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank,
+         sum(records) OVER (PARTITION BY topic) AS total
+  FROM k
+)
+SELECT topic, CAST(rank AS INTEGER) AS rank, decode(key) AS key_text, records,
+       records / CAST(total AS DOUBLE) AS share
+FROM r WHERE rank <= 10
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = f"""
+SELECT topic, "partition", min("offset") AS first_offset, count(*) AS copies,
+       decode(key) AS key_text, decode(value) AS value_text
+FROM ({ALL_RECORDS_SQL})
+GROUP BY topic, "partition", key, value, "timestamp" HAVING count(*) >= 2
+"""
+
+PARTITION_SCAN_SQL = r"""
+SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS key_text, decode(value) AS value_text
+FROM order_records WHERE "partition" IN (0, 1)
+"""
+
+DELIVERY_REPORT_SQL = r"""
+SELECT DISTINCT "partition", "offset", "timestamp",
+       CAST(coalesce(octet_length(key), -1) AS INTEGER) AS key_size,
+       CAST(coalesce(octet_length(value), -1) AS INTEGER) AS value_size
+FROM order_records
+"""
+
+CONSUMER_LOG_LINES_SQL = r"""
+SELECT DISTINCT "partition", "offset",
+       'client : client-1 , topic: ' || topic || ' , partition: ' || "partition" || ' , offset = ' || "offset"
+       || ', key = ' || coalesce(decode(key), 'null') || ', value = ' || coalesce(decode(value), 'null') AS line
+FROM order_records
+"""
+
+ASSIGN_EVENT_TIME_SQL = f"""
+WITH o AS ({DECODED_ORDERS_SQL}),
+ro AS (SELECT DISTINCT topic, "partition", "offset" FROM order_records)
+SELECT ro.topic, ro."partition", ro."offset",
+       coalesce(o.ts, TIMESTAMP '2015-11-10 00:00:10') AS event_time
+FROM ro LEFT JOIN o ON ro."partition" = o."partition" AND ro."offset" = o."offset"
+UNION ALL
+SELECT DISTINCT topic, "partition", "offset", TIMESTAMP '2015-12-11 00:00:10' FROM user_records
+UNION ALL
+SELECT DISTINCT topic, "partition", "offset", TIMESTAMP '2015-12-11 01:00:10' FROM product_records
+"""
+
+SAME_REGION_ORDERS_SQL = f"""
+SELECT * FROM ({ENRICHED_ORDERS_SQL}) WHERE user_address IS NOT NULL AND user_address = item_address
+"""
+
+YOUNG_BUYER_ORDERS_SQL = f"""
+SELECT "partition", "offset", item_name, item_type, ts, quantity, item_price, amount
+FROM ({ENRICHED_ORDERS_SQL}) WHERE age BETWEEN 18 AND 35 AND item_address IS NOT NULL
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+WITH o AS ({DECODED_ORDERS_SQL}), u AS ({CURRENT_USERS_SQL}), i AS ({CURRENT_PRODUCTS_SQL})
+SELECT o."partition", o."offset", o.user_name, o.item_name, o.ts,
+       u.name IS NULL AS missing_user, i.item_name IS NULL AS missing_item
+FROM o LEFT JOIN u ON o.user_name = u.name LEFT JOIN i ON o.item_name = i.item_name
+WHERE u.name IS NULL OR i.item_name IS NULL
+"""
+
+ITEM_SALES_TOTALS_SQL = f"""
+WITH o AS ({DECODED_ORDERS_SQL}), i AS ({CURRENT_PRODUCTS_SQL})
+SELECT o.item_name, count(*) AS order_count, CAST(sum(o.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(o.quantity * CAST(coalesce(i.price, 0.0) AS DECIMAL(18, 4))) AS DOUBLE) AS amount,
+       bool_or(i.item_name IS NOT NULL) AS known
+FROM o LEFT JOIN i ON o.item_name = i.item_name
+WHERE o.item_name IS NOT NULL GROUP BY o.item_name
+"""
+
+DISTINCT_BUYERS_PER_ITEM_SQL = f"""
+SELECT item_name, count(DISTINCT user_name) AS buyers, count(*) AS orders
+FROM ({DECODED_ORDERS_SQL}) WHERE item_name IS NOT NULL GROUP BY item_name
+"""
+
+CATEGORY_ITEM_TOTALS_SQL = f"""
+SELECT item_type AS type, item_name, count(*) AS order_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(quantity * CAST(item_price AS DECIMAL(18, 4))) AS DOUBLE) AS amount
+FROM ({YOUNG_BUYER_ORDERS_SQL}) WHERE item_type IS NOT NULL GROUP BY item_type, item_name
+"""
+
+CATEGORY_RANK_ALL_TIME_SQL = f"""
+WITH t AS (
+  SELECT item_type AS type, item_name, sum(quantity * CAST(item_price AS DECIMAL(18, 4))) AS exact
+  FROM ({YOUNG_BUYER_ORDERS_SQL}) WHERE item_type IS NOT NULL GROUP BY item_type, item_name
+)
+SELECT type, item_name, CAST(exact AS DOUBLE) AS amount,
+       CAST(row_number() OVER (PARTITION BY type ORDER BY exact DESC, item_name) AS INTEGER) AS rank
+FROM t
+"""
+
+LAST_ORDER_BY_ITEM_SQL = f"""
+SELECT item_name, ts AS last_ts, quantity AS last_quantity, user_name AS last_user,
+       "partition" AS last_partition, "offset" AS last_offset
+FROM ({DECODED_ORDERS_SQL}) WHERE item_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY item_name ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+TOP3_ITEMS_PER_CATEGORY_HOURLY_SQL = f"""
+WITH t AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, ts) AS ws, item_type, item_name,
+         sum(quantity * CAST(item_price AS DECIMAL(18, 4))) AS exact
+  FROM ({ENRICHED_ORDERS_SQL}) WHERE item_address IS NOT NULL AND item_type IS NOT NULL
+  GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY ws, item_type ORDER BY exact DESC, item_name) AS rank FROM t
+)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, item_type AS type,
+       CAST(rank AS INTEGER) AS rank, item_name, CAST(exact AS DOUBLE) AS amount
+FROM r WHERE rank <= 3
+"""
+
+HOURLY_SALES_BY_REGION_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
+       user_address, count(*) AS order_count,
+       CAST(sum(quantity * CAST(item_price AS DECIMAL(18, 4))) AS DOUBLE) AS amount
+FROM ({ENRICHED_ORDERS_SQL}) WHERE user_address IS NOT NULL GROUP BY ALL
+"""
+
+RUNNING_USER_SPEND_SQL = f"""
+SELECT "partition", "offset", user_name, ts, amount,
+       CAST(sum(quantity * CAST(item_price AS DECIMAL(18, 4))) OVER w AS DOUBLE) AS running_amount,
+       count(*) OVER w AS running_orders
+FROM ({ENRICHED_ORDERS_SQL}) WHERE user_name IS NOT NULL
+WINDOW w AS (PARTITION BY user_name ORDER BY ts, "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+LATE_ORDER_REPORT_SQL = f"""
+WITH o AS (
+  SELECT "partition", "offset", ts,
+         max(ts) OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ts
+  FROM ({DECODED_ORDERS_SQL})
+)
+SELECT "partition", "offset", ts, max_seen_ts,
+       epoch_ms(max_seen_ts) - epoch_ms(ts) AS lateness_ms,
+       epoch_ms(max_seen_ts) - epoch_ms(ts) > 86400000 AS beyond_retention
+FROM o WHERE max_seen_ts > ts
+"""
+
+ROUTE_FIXED_SQL = f"""
+SELECT "partition" AS source_partition, "offset" AS source_offset, user_name, 1 AS "partition"
+FROM ({DECODED_ORDERS_SQL})
+"""
+
+# Tokens: lower-cased value split at single spaces, trailing empty tokens dropped.
+WORD_TOKENS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" AS ts, decode(value) AS v, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
+  FROM word_records WHERE value IS NOT NULL
+), s AS (
+  SELECT "partition", "offset", ts, lower(v) AS lv, rtrim(lower(v), ' ') AS body FROM r
+)
+SELECT "partition", "offset", CAST(g.i - 1 AS INTEGER) AS position, string_split(body, ' ')[g.i] AS word, ts
+FROM s, LATERAL (SELECT unnest(range(1, len(string_split(body, ' ')) + 1)) AS i) g
+WHERE NOT (lv <> '' AND body = '')
+"""
+
+EXPLODE_WORDS_SQL = WORD_TOKENS_SQL
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM ({WORD_TOKENS_SQL}) GROUP BY word
+"""
+
+WINDOWED_WORD_COUNT_SQL = f"""
+SELECT make_timestamp((epoch_us(ts) // 5000000) * 5000000) AS window_start,
+       make_timestamp((epoch_us(ts) // 5000000) * 5000000 + 5000000) AS window_end, word, count(*) AS count
+FROM ({WORD_TOKENS_SQL}) GROUP BY ALL
+"""
+
+HOPPING_WORD_COUNT_SQL = f"""
+WITH t AS (SELECT (epoch_us(ts) // 1000000) * 1000000 AS last_start, word FROM ({WORD_TOKENS_SQL})),
+x AS (SELECT last_start - k * 1000000 AS s, word FROM t, range(0, 5) r(k))
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, word, count(*) AS count
+FROM x GROUP BY ALL
+"""
+
+FLUSHED_WORD_COUNT_SQL = f"""
+SELECT make_timestamp((epoch_us(ts) // 1000000) * 1000000 + 1000000) AS flush_time, word, count(*) AS count
+FROM ({WORD_TOKENS_SQL}) GROUP BY ALL
+"""
+
+FLUSHED_WORD_COUNT_BY_PARTITION_SQL = f"""
+SELECT "partition", make_timestamp((epoch_us(ts) // 1000000) * 1000000 + 1000000) AS flush_time, word,
+       count(*) AS count
+FROM ({WORD_TOKENS_SQL}) GROUP BY ALL
+"""
+
+TOP_WORDS_PER_WINDOW_SQL = f"""
+WITH c AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, ts) AS ws, word, count(*) AS count
+  FROM ({WORD_TOKENS_SQL}) WHERE word <> '' GROUP BY ALL
+), r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY count DESC, word) AS rank FROM c)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, CAST(rank AS INTEGER) AS rank, word, count
+FROM r WHERE rank <= 10
+"""
+
+WORD_COUNT_TEXT_SQL = f"""
+SELECT window_start, word,
+       'key=' || word || ', value=' || count || ', start=' || epoch_ms(window_start) || ', end='
+       || epoch_ms(window_end) || chr(10) AS line
+FROM ({WINDOWED_WORD_COUNT_SQL})
+"""
+
+ALL.update({
+    "order_record_rejects": ORDER_RECORD_REJECTS_SQL,
+    "decode_user_records": DECODED_USERS_SQL,
+    "decode_product_records": DECODED_ITEMS_SQL,
+    "user_versions": USER_VERSIONS_SQL,
+    "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
+    "partition_offsets": PARTITION_OFFSETS_SQL,
+    "dedupe_archived_records": DEDUPE_ARCHIVED_RECORDS_SQL,
+    "partition_balance": PARTITION_BALANCE_SQL,
+    "hot_key_report": HOT_KEY_REPORT_SQL,
+    "producer_retry_duplicates": PRODUCER_RETRY_DUPLICATES_SQL,
+    "partition_scan": PARTITION_SCAN_SQL,
+    "delivery_report": DELIVERY_REPORT_SQL,
+    "consumer_log_lines": CONSUMER_LOG_LINES_SQL,
+    "assign_event_time": ASSIGN_EVENT_TIME_SQL,
+    "same_region_orders": SAME_REGION_ORDERS_SQL,
+    "young_buyer_orders": YOUNG_BUYER_ORDERS_SQL,
+    "orphan_orders": ORPHAN_ORDERS_SQL,
+    "item_sales_totals": ITEM_SALES_TOTALS_SQL,
+    "distinct_buyers_per_item": DISTINCT_BUYERS_PER_ITEM_SQL,
+    "category_item_totals": CATEGORY_ITEM_TOTALS_SQL,
+    "category_rank_all_time": CATEGORY_RANK_ALL_TIME_SQL,
+    "last_order_by_item": LAST_ORDER_BY_ITEM_SQL,
+    "top3_items_per_category_hourly": TOP3_ITEMS_PER_CATEGORY_HOURLY_SQL,
+    "hourly_sales_by_region": HOURLY_SALES_BY_REGION_SQL,
+    "running_user_spend": RUNNING_USER_SPEND_SQL,
+    "late_order_report": LATE_ORDER_REPORT_SQL,
+    "route_fixed": ROUTE_FIXED_SQL,
+    "explode_words": EXPLODE_WORDS_SQL,
+    "running_word_count": RUNNING_WORD_COUNT_SQL,
+    "windowed_word_count": WINDOWED_WORD_COUNT_SQL,
+    "hopping_word_count": HOPPING_WORD_COUNT_SQL,
+    "flushed_word_count": FLUSHED_WORD_COUNT_SQL,
+    "flushed_word_count_by_partition": FLUSHED_WORD_COUNT_BY_PARTITION_SQL,
+    "top_words_per_window": TOP_WORDS_PER_WINDOW_SQL,
+    "word_count_text": WORD_COUNT_TEXT_SQL,
+})

@@ -229,36 +229,35 @@ def hourly_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
 def running_user_spend(spark: SparkSession, root: str) -> DataFrame:
     """Each buyer's orders folded in time order into running spend and count.
 
-    The fold is a distributed prefix scan: rows are range-partitioned on
-    (buyer, ts, partition, offset), so the reseller account that places a
-    tenth of all orders is spread over many tasks.
+    The fold is a chunked prefix scan: a buyer's orders are scanned per hour
+    and each hour adds the totals of the buyer's earlier hours, so the
+    reseller account that places a tenth of all orders is spread over many
+    tasks. Money is folded as exact decimals.
     """
-    from pyspark.sql import types as T
     from keyledger.operators.prefix import prefix_scan
-    scale = 10 ** enr.MONEY_SCALE
     e = (enriched_orders(spark, root).filter(F.col("user_name").isNotNull())
          .select("partition", "offset", "user_name", "ts", "amount",
-                 (enr.exact_amount() * F.lit(scale)).cast("bigint").alias("_units")))
-    s = prefix_scan(e, "user_name", ["ts", "partition", "offset"],
-                    [("_run_units", "sum", "_units"), ("running_orders", "count", "_units")],
-                    out_types={"_run_units": T.LongType(), "running_orders": T.LongType()})
+                 enr.exact_amount().cast("decimal(28,4)").alias("_exact")))
+    s = prefix_scan(e, "user_name", ["ts", "partition", "offset"], F.date_trunc("hour", "ts"),
+                    [("_run", "sum", "_exact"), ("running_orders", "count", "_exact")])
     return s.select("partition", "offset", "user_name", "ts", "amount",
-                    (F.col("_run_units").cast("decimal(20,0)") / F.lit(scale)).cast("double").alias("running_amount"),
-                    "running_orders")
+                    F.col("_run").cast("double").alias("running_amount"),
+                    F.col("running_orders").cast("bigint"))
 
 
 def late_order_report(spark: SparkSession, root: str) -> DataFrame:
     """Orders that arrive after later orders of their partition.
 
     ``max_seen_ts`` is a running maximum over the partition's earlier
-    offsets, computed as a balanced prefix scan (a topic partition is a
-    third of the topic, far too large for one task).
+    offsets. A topic partition is a third of the topic, far too much for one
+    task, so the scan runs per range of 65,536 offsets and carries the
+    maximum of earlier ranges.
     """
     from keyledger.operators.prefix import prefix_scan
     o = orders(spark, root).select("partition", "offset", "ts", F.unix_micros("ts").alias("_us"))
-    s = prefix_scan(o, "partition", ["offset"], [("_max_us", "max", "_us")], inclusive=False)
+    s = prefix_scan(o, "partition", ["offset"], F.floor(F.col("offset") / 65536),
+                    [("_max_us", "max", "_us")], inclusive=False)
     late = s.filter(F.col("_max_us") > F.col("_us"))
-    lateness = ((F.col("_max_us") - F.col("_us")) / 1000).cast("bigint")
+    lateness = F.floor((F.col("_max_us") - F.col("_us")) / 1000).cast("bigint")
     return late.select("partition", "offset", "ts", F.timestamp_micros("_max_us").alias("max_seen_ts"),
-                       F.floor((F.col("_max_us") - F.col("_us")) / 1000).cast("bigint").alias("lateness_ms"),
-                       (lateness > 86_400_000).alias("beyond_retention"))
+                       lateness.alias("lateness_ms"), (lateness > 86_400_000).alias("beyond_retention"))
