@@ -501,3 +501,151 @@ ALL.update({
     "top_words_per_window": TOP_WORDS_PER_WINDOW_SQL,
     "word_count_text": WORD_COUNT_TEXT_SQL,
 })
+
+CATEGORY_RANKING_DAILY_SQL = f"""
+WITH y AS (
+  SELECT *, epoch_us(ts) AS us FROM ({YOUNG_BUYER_ORDERS_SQL}) WHERE item_type IS NOT NULL
+), x AS (
+  SELECT *, (us // 21600000000) * 21600000000 - k * 21600000000 AS ws FROM y, range(0, 4) r(k)
+), a AS (
+  SELECT ws, item_type, item_name, sum(quantity * CAST(item_price AS DECIMAL(18, 4))) AS exact,
+         CAST(sum(quantity) AS BIGINT) AS total_quantity,
+         arg_max(ts, (ts, "partition", "offset")) AS last_ts,
+         arg_max(quantity, (ts, "partition", "offset")) AS last_quantity,
+         arg_max(item_price, (ts, "partition", "offset")) AS price
+  FROM x GROUP BY ws, item_type, item_name
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 86400000000) AS window_end,
+       item_type AS type, item_name, last_ts, last_quantity, total_quantity, price,
+       CAST(exact AS DOUBLE) AS amount,
+       CAST(row_number() OVER (PARTITION BY ws, item_type ORDER BY exact DESC, item_name) AS INTEGER) AS rank
+FROM a
+"""
+
+ENRICH_AS_OF_SQL = f"""
+WITH o AS ({DECODED_ORDERS_SQL}), u AS ({DECODED_USERS_SQL}), i AS ({DECODED_ITEMS_SQL}),
+ou AS (
+  SELECT o.*, u.deleted AS u_del, u.address AS u_addr, u.gender AS u_gender, u.age AS u_age
+  FROM o LEFT JOIN u ON u.name_key = o.user_name AND u.record_ts <= o.ts
+  QUALIFY row_number() OVER (PARTITION BY o."partition", o."offset"
+                             ORDER BY u.record_ts DESC NULLS LAST, u."offset" DESC NULLS LAST) = 1
+), oui AS (
+  SELECT ou.*, i.deleted AS i_del, i.address AS i_addr, i.type AS i_type, i.price AS i_price
+  FROM ou LEFT JOIN i ON i.item_key = ou.item_name AND i.record_ts <= ou.ts
+  QUALIFY row_number() OVER (PARTITION BY ou."partition", ou."offset"
+                             ORDER BY i.record_ts DESC NULLS LAST, i."offset" DESC NULLS LAST) = 1
+)
+SELECT "partition", "offset", user_name, item_name, ts, quantity,
+       CASE WHEN NOT u_del THEN u_addr END AS user_address,
+       CASE WHEN NOT u_del THEN u_gender END AS gender,
+       CASE WHEN NOT u_del THEN coalesce(u_age, 0) ELSE 0 END AS age,
+       CASE WHEN NOT i_del THEN i_addr END AS item_address,
+       CASE WHEN NOT i_del THEN i_type END AS item_type,
+       CASE WHEN NOT i_del THEN coalesce(i_price, 0.0) ELSE 0.0 END AS item_price,
+       quantity * (CASE WHEN NOT i_del THEN coalesce(i_price, 0.0) ELSE 0.0 END) AS amount,
+       coalesce(NOT u_del, false) AS user_found
+FROM oui
+"""
+
+SALES_BY_REGION_GENDER_AS_OF_SQL = f"""
+SELECT user_address, gender, count(*) AS order_count, CAST(sum(quantity) AS BIGINT) AS sum_qty,
+       CAST(sum(quantity * CAST(item_price AS DECIMAL(18, 4))) AS DOUBLE) AS amount
+FROM ({ENRICH_AS_OF_SQL}) WHERE user_found AND user_address IS NOT NULL GROUP BY user_address, gender
+"""
+
+ALL.update({
+    "category_ranking_daily": CATEGORY_RANKING_DAILY_SQL,
+    "enrich_as_of": "SELECT * EXCLUDE (user_found) FROM (" + ENRICH_AS_OF_SQL + ")",
+    "sales_by_region_gender_as_of": SALES_BY_REGION_GENDER_AS_OF_SQL,
+})
+
+
+def java_hash_sql(s: str) -> str:
+    """SQL for h & 0x7fffffff, h the JVM string hash over UTF-16 code units."""
+    units = (f"flatten(list_transform(string_split({s}, ''), lambda c: CASE WHEN unicode(c) > 65535 THEN "
+             f"[55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)] "
+             f"ELSE [unicode(c)] END))")
+    fold = f"list_reduce({units}, lambda acc, u: (acc * 31 + u) % 4294967296, CAST(0 AS BIGINT))"
+    return f"CAST((CASE WHEN {s} = '' THEN 0 ELSE {fold} END) & 2147483647 AS INTEGER)"
+
+
+# Landing lines split into fields: final CR dropped, split at commas with
+# the blanks around them, trailing empty fields dropped.
+LANDING_FIELDS_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT file_name, line_no, line,
+         regexp_extract(file_name, '(^|/)(orders|users|items)/', 2) AS kind,
+         regexp_replace(line, '\r$', '') AS body
+  FROM upload_lines
+), s AS (
+  SELECT *, string_split_regex(body, '[ \t\n\x0B\f\r]*,[ \t\n\x0B\f\r]*') AS raw_f,
+         regexp_full_match(body, '[ \t\n\x0B\f\r]*') AS blank
+  FROM l WHERE kind <> ''
+)
+SELECT *, CASE WHEN list_position(list_reverse(list_transform(raw_f, lambda x: x <> '')), true) IS NULL THEN []
+               ELSE raw_f[1:len(raw_f) - list_position(list_reverse(list_transform(raw_f, lambda x: x <> '')), true) + 1]
+          END AS f
+FROM s
+"""
+
+LANDING_PARSED_SQL = f"""
+WITH s AS ({LANDING_FIELDS_SQL}), p AS (
+  SELECT *, len(f) AS nf,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN f[3] END AS tf,
+    CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS n_int,
+    CASE WHEN regexp_full_match(f[4], '[\\x00-\\x20]*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[\\x00-\\x20]*')
+         THEN TRY_CAST(trim(f[4], chr(0) || ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS n_dec
+  FROM s
+), t AS (
+  SELECT *, CAST(substr(tf, 1, 4) AS INTEGER) AS y, CAST(substr(tf, 6, 2) AS INTEGER) AS mo,
+         CAST(substr(tf, 9, 2) AS INTEGER) AS d, CAST(substr(tf, 12, 2) AS INTEGER) AS h,
+         CAST(substr(tf, 15, 2) AS INTEGER) AS mi, CAST(substr(tf, 18, 2) AS INTEGER) AS sec
+  FROM p
+), v AS (
+  SELECT *, CASE WHEN tf IS NOT NULL AND mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31 AND h BETWEEN 0 AND 23
+                  AND mi BETWEEN 0 AND 59 AND sec BETWEEN 0 AND 59
+             THEN make_timestamp(y, mo, least(d, day(last_day(make_date(y, mo, 1)))), h, mi, sec) END AS ts
+  FROM t
+)
+SELECT *, CASE WHEN blank THEN 'blank' WHEN nf <> 4 THEN 'field_count'
+               WHEN kind = 'orders' AND ts IS NULL THEN 'bad_time'
+               WHEN kind IN ('orders', 'users') AND NOT coalesce(n_int BETWEEN -2147483648 AND 2147483647, false) THEN 'bad_number'
+               WHEN kind = 'items' AND n_dec IS NULL THEN 'bad_number' END AS reason
+FROM v
+"""
+
+UPLOAD_LINE_REJECTS_SQL = f"""
+SELECT file_name, line_no, kind, reason, line FROM ({LANDING_PARSED_SQL}) WHERE reason IS NOT NULL
+"""
+
+LOAD_ORDER_FILES_SQL = f"""
+SELECT file_name, line_no, f[1] AS user_name, f[2] AS item_name, ts, CAST(n_int AS INTEGER) AS quantity,
+       {java_hash_sql('f[1]')} % 3 AS "partition",
+       '{{"userName":' || to_json(f[1]) || ',"itemName":' || to_json(f[2]) || ',"transactionDate":'
+       || epoch_ms(ts) || ',"quantity":' || n_int || '}}' AS value
+FROM ({LANDING_PARSED_SQL}) WHERE kind = 'orders' AND reason IS NULL
+"""
+
+LOAD_USER_FILES_SQL = f"""
+SELECT file_name, line_no, f[1] AS name, f[2] AS address, f[3] AS gender, CAST(n_int AS INTEGER) AS age,
+       {java_hash_sql('f[1]')} % 3 AS "partition",
+       '{{"name":' || to_json(f[1]) || ',"address":' || to_json(f[2]) || ',"gender":' || to_json(f[3])
+       || ',"age":' || n_int || '}}' AS value
+FROM ({LANDING_PARSED_SQL}) WHERE kind = 'users' AND reason IS NULL
+"""
+
+ROUTE_BY_KEY_SQL = f"""
+WITH k AS (SELECT decode(key) AS key_text, min("partition") AS stored_partition
+           FROM order_records WHERE key IS NOT NULL GROUP BY 1)
+SELECT key_text, {java_hash_sql('key_text')} AS hash, {java_hash_sql('key_text')} % 3 AS partition_3,
+       {java_hash_sql('key_text')} % 6 AS partition_6, stored_partition,
+       {java_hash_sql('key_text')} % 3 = stored_partition AS matches
+FROM k
+"""
+
+ALL.update({
+    "upload_line_rejects": UPLOAD_LINE_REJECTS_SQL,
+    "load_order_files": LOAD_ORDER_FILES_SQL,
+    "load_user_files": LOAD_USER_FILES_SQL,
+    "route_by_key": ROUTE_BY_KEY_SQL,
+})
