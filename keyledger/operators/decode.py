@@ -45,7 +45,7 @@ def _field(j: Column, name: str, kind: str) -> tuple[Column, Column]:
         if lo is not None:
             in_range = in_range & num.between(lo, hi)
         ok = absent | in_range
-        val = F.when(absent, F.lit(0)).otherwise(num).cast("int" if kind == "int" else "bigint")
+        val = F.when(absent, F.lit(0)).otherwise(num).try_cast("int" if kind == "int" else "bigint")
         return val, ok
     if kind == "double":
         is_num = t.isin(_INT_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")

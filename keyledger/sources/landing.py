@@ -91,9 +91,9 @@ def _checks(kind: str) -> tuple[list[tuple[str, Column]], Column, Column]:
     if kind == "orders":
         ts = parse_time(f[2])
         return ([("bad_time", ts.isNotNull()), ("bad_number", _int_ok(f[3]))], ts,
-                _int_field(f[3]).cast("int"))
+                _int_field(f[3]).try_cast("int"))
     if kind == "users":
-        return [("bad_number", _int_ok(f[3]))], F.lit(None).cast("timestamp"), _int_field(f[3]).cast("int")
+        return [("bad_number", _int_ok(f[3]))], F.lit(None).cast("timestamp"), _int_field(f[3]).try_cast("int")
     ok = f[3].rlike(_DECIMAL)
     num = F.when(ok, F.trim(f[3], F.lit("\u0000 \t\n\r\f\u000b")).try_cast("double"))
     return [("bad_number", ok)], F.lit(None).cast("timestamp"), num
