@@ -22,37 +22,48 @@ _DIGITS = "^[0-9]+$"
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
 
-def _vtype(j: Column, field: str) -> Column:
-    """JSON type of one field: null when absent, 'VOID' for a JSON null."""
-    return F.schema_of_variant(F.variant_get(j, f"$.{field}", "variant"))
+def _probe(m: Column, txt: Column, spec: dict[str, str]) -> Column:
+    """JSON types and raw readings of each field of a value parsed as a map.
 
-
-def _field(j: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(value, ok) of one field of a JSON object held as a variant."""
-    t = _vtype(j, name)
+    A field's type is null when the field is absent and 'VOID' for a JSON
+    null. ``obj`` holds when the text is one JSON object with distinct keys;
+    ``extra`` when it has a key outside ``spec``.
+    """
+    keys = F.map_keys(m)
+    parts = [(m.isNotNull() & txt.rlike(r"\}\s*$")
+              & (F.size(keys) == F.size(F.array_distinct(keys)))).alias("obj"),
+             (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in spec]))) > 0).alias("extra")]
+    for name, kind in spec.items():
+        v = m[name]
+        parts.append(F.schema_of_variant(v).alias(f"t_{name}"))
+        if kind in ("string", "int", "long"):
+            parts.append(F.try_variant_get(v, "$", "string").alias(f"s_{name}"))
+        if kind in ("int", "long"):
+            parts.append(F.try_variant_get(v, "$", "bigint").alias(f"n_{name}"))
+        if kind == "double":
+            parts.append(F.try_variant_get(v, "$", "double").alias(f"d_{name}"))
+    return F.struct(*parts)
+
+
+def _field(p: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """(value, ok) of one field from its probe."""
+    t = p[f"t_{name}"]
     absent = t.isNull() | (t == "VOID")
     if kind == "string":
-        ok = absent | (t == "STRING")
-        val = F.when(t == "STRING", F.try_variant_get(j, f"$.{name}", "string"))
-        return val, ok
+        return F.when(t == "STRING", p[f"s_{name}"]), absent | (t == "STRING")
     if kind in ("int", "long"):
-        lo, hi = (_INT_MIN, _INT_MAX) if kind == "int" else (None, None)
-        as_num = F.try_variant_get(j, f"$.{name}", "bigint")
-        as_txt = F.try_variant_get(j, f"$.{name}", "string")
-        from_txt = F.when(as_txt.rlike(_DIGITS), as_txt.try_cast("bigint"))
-        num = F.when(t.isin(_INT_TYPES), as_num).when(t == "STRING", from_txt)
+        txt = p[f"s_{name}"]
+        from_txt = F.when(txt.rlike(_DIGITS), txt.try_cast("bigint"))
+        num = F.when(t.isin(_INT_TYPES), p[f"n_{name}"]).when(t == "STRING", from_txt)
         in_range = num.isNotNull()
-        if lo is not None:
-            in_range = in_range & num.between(lo, hi)
-        ok = absent | in_range
+        if kind == "int":
+            in_range = in_range & num.between(_INT_MIN, _INT_MAX)
         val = F.when(absent, F.lit(0)).otherwise(num).try_cast("int" if kind == "int" else "bigint")
-        return val, ok
+        return val, absent | in_range
     if kind == "double":
         is_num = t.isin(_INT_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
-        ok = absent | is_num
-        val = F.when(absent, F.lit(0.0)).otherwise(
-            F.when(is_num, F.try_variant_get(j, f"$.{name}", "double")))
-        return val, ok
+        val = F.when(absent, F.lit(0.0)).otherwise(F.when(is_num, p[f"d_{name}"]))
+        return val, absent | is_num
     raise ValueError(kind)
 
 
@@ -61,27 +72,42 @@ def decode_json(df: DataFrame, spec: dict[str, str], value_col: str = "value") -
 
     ``spec`` maps each allowed JSON field to 'string', 'int', 'long' or
     'double'. Reasons: 'null_value' for a tombstone, 'bad_json' when the
-    value is not one complete JSON object, 'bad_field' for a field outside
-    the spec or of another type.
+    value is not one complete JSON object (with distinct keys), 'bad_field'
+    for a field outside the spec or of another type.
+
+    The value is parsed once, by one streaming parse into a map from field
+    name to VARIANT, which keeps each field's JSON type. The parse, the
+    per-field probes and the result are separate projections; Catalyst
+    keeps them apart because each is costly and read many times. Keep or
+    drop rows with :func:`keep_rows` rather than a filter, which the
+    optimizer would push below these projections, copying the parse into
+    the predicate.
     """
     txt = utf8(value_col)
-    j = F.try_parse_json(txt)
-    is_object = (j.isNotNull() & F.schema_of_variant(j).startswith("OBJECT")
-                 & txt.rlike(r"\}\s*$"))
-    keys = F.json_object_keys(txt)
-    allowed = F.array(*[F.lit(k) for k in spec])
-    extra = F.size(F.array_except(keys, allowed)) > 0
-    fields = {name: _field(j, name, kind) for name, kind in spec.items()}
+    parsed = df.withColumn("_m", F.from_json(txt, "map<string,variant>"))
+    probed = parsed.withColumn("_p", _probe(F.col("_m"), txt, spec))
+    p = F.col("_p")
+    fields = {name: _field(p, name, kind) for name, kind in spec.items()}
     types_ok = F.lit(True)
     for _, ok in fields.values():
         types_ok = types_ok & ok
     reason = (F.when(F.col(value_col).isNull(), F.lit("null_value"))
-               .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
-               .when(extra | ~types_ok, F.lit("bad_field")))
-    out = df.withColumn("_reason", reason)
-    for name, (val, _) in fields.items():
-        out = out.withColumn(f"_f_{name}", val)
-    return out
+               .when(~F.coalesce(p["obj"], F.lit(False)), F.lit("bad_json"))
+               .when(p["extra"] | ~types_ok, F.lit("bad_field")))
+    out = probed.select("*", reason.alias("_reason"),
+                        *[val.alias(f"_f_{name}") for name, (val, _) in fields.items()])
+    return out.drop("_m", "_p")
+
+
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, as a generator rather than a filter.
+
+    Each row yields itself zero or one times. Unlike a filter, a generator
+    is not pushed below the projections that compute ``cond``.
+    """
+    one = F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(one).alias("_keep")).drop("_keep")
 
 
 ORDER_SPEC = dict(zip(ORDER_FIELDS, ["string", "string", "long", "int"]))
@@ -90,8 +116,15 @@ ITEM_SPEC = dict(zip(ITEM_FIELDS, ["string", "string", "string", "double"]))
 
 
 def _records(df: DataFrame, dedupe: bool) -> DataFrame:
+    """The envelope columns, landed copies removed when ``dedupe``.
+
+    Copies of a record are identical in every column, so a plain
+    ``distinct`` removes them: it groups on the columns themselves and needs
+    no aggregate buffers, which keeps it a hash aggregate even with binary
+    keys and values.
+    """
     cols = df.select("partition", "offset", "timestamp", "key", "value")
-    return cols.dropDuplicates(["partition", "offset"]) if dedupe else cols
+    return cols.distinct() if dedupe else cols
 
 
 def decode_orders_with_reason(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -108,14 +141,14 @@ def decode_orders_with_reason(records: DataFrame, dedupe: bool = True) -> DataFr
 def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed orders, one per accepted record (copies of a record count once)."""
     d = decode_orders_with_reason(records, dedupe)
-    return d.filter(F.col("_reason").isNull()).select(
+    return keep_rows(d, F.col("_reason").isNull()).select(
         "partition", "offset", "record_ts", "user_name", "item_name", "ts", "quantity")
 
 
 def order_rejects(records: DataFrame) -> DataFrame:
     """Order records that cannot be decoded, with the first reason that applies."""
     d = decode_orders_with_reason(records)
-    return d.filter(F.col("_reason").isNotNull()).select(
+    return keep_rows(d, F.col("_reason").isNotNull()).select(
         "partition", "offset", "key_text", F.col("_reason").alias("reason"), "raw_value")
 
 
@@ -127,7 +160,7 @@ def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     d = decode_json(_records(records, dedupe), USER_SPEC)
     deleted = F.col("value").isNull()
-    return d.filter(deleted | F.col("_reason").isNull()).select(
+    return keep_rows(d, deleted | F.col("_reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("name_key"),
         F.when(~deleted, F.col("_f_name")).alias("name"),
@@ -141,7 +174,7 @@ def decode_items(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Listing versions and delistings, one per kept items record."""
     d = decode_json(_records(records, dedupe), ITEM_SPEC)
     deleted = F.col("value").isNull()
-    return d.filter(deleted | F.col("_reason").isNull()).select(
+    return keep_rows(d, deleted | F.col("_reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("item_key"),
         F.when(~deleted, F.col("_f_itemName")).alias("item_name"),
@@ -154,6 +187,6 @@ def decode_items(records: DataFrame, dedupe: bool = True) -> DataFrame:
 def profile_rejects(records: DataFrame, spec: dict[str, str]) -> DataFrame:
     """Non-tombstone records of a profile topic that cannot be decoded."""
     d = decode_json(_records(records, True), spec)
-    return d.filter(F.col("value").isNotNull() & F.col("_reason").isNotNull()).select(
+    return keep_rows(d, F.col("value").isNotNull() & F.col("_reason").isNotNull()).select(
         "partition", "offset", utf8("key").alias("key_text"),
         F.col("_reason").alias("reason"), utf8("value").alias("raw_value"))

@@ -91,27 +91,11 @@ def enrich_as_of(orders: DataFrame, user_versions: DataFrame, item_versions: Dat
     (one row per kept record, deletes flagged). For each order and lookup
     key the latest record with record time at or before the order's ts
     wins, the higher offset among equal times; a delete or no record is a
-    miss. Later changes never revise an order.
-
-    Orders with a null name never match and skip the join.
+    miss. Later changes never revise an order. A null name never matches.
     """
     base = orders.select("partition", "offset", "user_name", "item_name", "ts", "quantity")
-    uv = user_versions.filter(F.col("name_key").isNotNull())
-    iv = item_versions.filter(F.col("item_key").isNotNull())
-
-    with_user = _as_of(base.filter(F.col("user_name").isNotNull()), uv, "user_name", "name_key",
-                       ["address", "gender", "age"], "_u_")
-    no_user = base.filter(F.col("user_name").isNull()).select(
-        *base.columns, F.lit(False).alias("_u_found"), F.lit(None).cast("string").alias("_u_address"),
-        F.lit(None).cast("string").alias("_u_gender"), F.lit(None).cast("int").alias("_u_age"))
-    step1 = with_user.unionByName(no_user)
-
-    with_item = _as_of(step1.filter(F.col("item_name").isNotNull()), iv, "item_name", "item_key",
-                       ["address", "type", "price"], "_i_")
-    no_item = step1.filter(F.col("item_name").isNull()).select(
-        *step1.columns, F.lit(False).alias("_i_found"), F.lit(None).cast("string").alias("_i_address"),
-        F.lit(None).cast("string").alias("_i_type"), F.lit(None).cast("double").alias("_i_price"))
-    step2 = with_item.unionByName(no_item)
+    step1 = _as_of(base, user_versions, "user_name", "name_key", ["address", "gender", "age"], "_u_")
+    step2 = _as_of(step1, item_versions, "item_name", "item_key", ["address", "type", "price"], "_i_")
     return step2.select(
         "partition", "offset", "user_name", "item_name", "ts", "quantity",
         F.col("_u_address").alias("user_address"), F.col("_u_gender").alias("gender"),

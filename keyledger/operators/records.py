@@ -40,7 +40,7 @@ def partition_balance(records: DataFrame) -> DataFrame:
     key) pairs, so no task holds a partition's whole key set.
     """
     recs = records.select(*RECORD_ID, "key", F.octet_length("value").alias("_vb")) \
-                  .dropDuplicates(RECORD_ID)
+                  .distinct()
     per_part = recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("key").isNull().cast("long")).alias("null_keys"),
@@ -57,7 +57,7 @@ def partition_balance(records: DataFrame) -> DataFrame:
 def hot_keys(records: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` busiest keys of each topic with their share of its keyed records."""
     recs = (records.filter(F.col("key").isNotNull())
-                   .select(*RECORD_ID, "key").dropDuplicates(RECORD_ID))
+                   .select(*RECORD_ID, "key").distinct())
     per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
     # The per-topic rank keeps only the first rows of each topic (a per-group
@@ -75,7 +75,7 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     Such groups come from producer retries, which write a record again at a
     later offset. Landed copies of one offset count once.
     """
-    recs = records.dropDuplicates(RECORD_ID)
+    recs = records.distinct()
     grouped = (recs.groupBy("topic", "partition", "key", "value", "timestamp")
                    .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
                    .filter(F.col("copies") >= 2))
@@ -86,7 +86,7 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
 def delivery_report(records: DataFrame) -> DataFrame:
     """Per record: partition, offset, timestamp and key and value sizes (-1 for null)."""
     recs = records.select("partition", "offset", "timestamp", "key", "value") \
-                  .dropDuplicates(["partition", "offset"])
+                  .distinct()
     return recs.select("partition", "offset", "timestamp",
                        F.coalesce(F.octet_length("key"), F.lit(-1)).cast("int").alias("key_size"),
                        F.coalesce(F.octet_length("value"), F.lit(-1)).cast("int").alias("value_size"))
@@ -95,7 +95,7 @@ def delivery_report(records: DataFrame) -> DataFrame:
 def consumer_log_lines(records: DataFrame, client: str = "client-1") -> DataFrame:
     """Each record as the console consumers print it."""
     recs = records.select("topic", "partition", "offset", "key", "value") \
-                  .dropDuplicates(["partition", "offset"])
+                  .distinct()
     line = F.format_string(
         "client : %s , topic: %s , partition: %s , offset = %s, key = %s, value = %s",
         F.lit(client), text_or_null("topic"), F.col("partition").cast("string"),
@@ -105,7 +105,7 @@ def consumer_log_lines(records: DataFrame, client: str = "client-1") -> DataFram
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset), all six columns as stored."""
-    return records.dropDuplicates(RECORD_ID).select("key", "value", *RECORD_ID, "timestamp")
+    return records.distinct().select("key", "value", *RECORD_ID, "timestamp")
 
 
 def route_by_key(records: DataFrame) -> DataFrame:
@@ -176,8 +176,8 @@ def assign_event_time(order_rows: DataFrame, user_records: DataFrame,
     o = order_rows.select(F.lit("orders").alias("topic"), "partition", "offset",
                           F.when(F.col("_reason").isNull(), F.col("ts"))
                            .otherwise(F.to_timestamp(F.lit(FALLBACK_RECORD_TIME))).alias("event_time"))
-    u = (user_records.select("topic", "partition", "offset").dropDuplicates(RECORD_ID)
+    u = (user_records.select("topic", "partition", "offset").distinct()
                      .withColumn("event_time", F.to_timestamp(F.lit(USER_RECORD_TIME))))
-    i = (item_records.select("topic", "partition", "offset").dropDuplicates(RECORD_ID)
+    i = (item_records.select("topic", "partition", "offset").distinct()
                      .withColumn("event_time", F.to_timestamp(F.lit(ITEM_RECORD_TIME))))
     return o.unionByName(u).unionByName(i)

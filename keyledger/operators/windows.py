@@ -10,12 +10,12 @@ Long sliding windows (1 h every 5 s: 720 windows per order) are formed from
 panes: rows are first aggregated into hop-sized panes per key, and each
 window is a range of consecutive panes. Instead of copying every pane into
 its 720 windows and re-aggregating (720x the rows through a shuffle), the
-panes of one key and one day are handed to a vectorised step that computes
-every window over them with prefix sums: the work is linear in the panes
-plus the windows produced. A day block holds at most 17,280 panes whatever
-the data volume, and a pane is copied to the previous block only when a
-window starting there still reaches it, so groups stay bounded even for the
-hottest item.
+panes are grouped by key and time block (one window long) and a vectorised
+step computes every window starting in the block with prefix sums: the
+work is linear in the panes plus the windows produced. A group holds at
+most two blocks of panes (720 + 720 for 1 h / 5 s) whatever the data
+volume, because a pane is copied to the previous block only when a window
+starting there still reaches it; even the hottest item stays bounded.
 """
 
 from __future__ import annotations
@@ -58,62 +58,83 @@ def hopping_starts(ts, size_ms: int, hop_ms: int) -> Column:
     return F.sequence(last - F.lit(size_ms - hop_ms), last, F.lit(hop_ms).cast("bigint"))
 
 
-def _sliding_frame(pdf: pd.DataFrame, keys: list[str], size: int, hop: int, block: int) -> pd.DataFrame:
-    """All sliding windows of one key over the panes of one block.
+_SLIDING_VALUES = ["units", "qty", "orders"]
+_SLIDING_LAST = ["last_us", "last_qty", "last_partition", "last_offset", "price"]
 
-    ``pdf`` holds the panes (epoch-ms starts, multiples of ``hop``) that
-    windows starting in this block can reach. Returns one row per window
-    start in the block with at least one pane.
+
+def _sliding_windows(pdf: pd.DataFrame, keys: list[str], size: int, hop: int, block: int) -> pd.DataFrame:
+    """All sliding windows of the (key, block) groups in ``pdf``.
+
+    ``pdf`` holds whole groups, sorted by (key, block, pane); panes are
+    epoch-ms starts, multiples of ``hop``. Each group yields one row per
+    window start inside its block that has at least one pane. Work is
+    vectorised over all groups at once: windows come from the union of the
+    runs of starts each pane reaches, and each window's sums are prefix-sum
+    differences between two binary searches.
     """
-    pdf = pdf.sort_values("pane", kind="stable")
+    gid = pdf.groupby(keys + ["_block"], sort=False, dropna=False).ngroup().to_numpy(np.int64)
     p = pdf["pane"].to_numpy(np.int64)
-    b0 = int(pdf["_block"].iloc[0]) * block
-    b1 = b0 + block - hop
+    b0 = pdf["_block"].to_numpy(np.int64) * block
     lo = np.maximum(p - size + hop, b0)
-    hi = np.minimum(p, b1)
+    hi = np.minimum(p, b0 + block - hop)
     ok = lo <= hi
-    lo, hi = lo[ok], hi[ok]
-    empty = pd.DataFrame({c: pd.Series(dtype=object) for c in keys})
-    if len(lo) == 0:
-        return empty.assign(window_ms=[], units=[], qty=[], orders=[], last_us=[], last_qty=[],
-                            last_partition=[], last_offset=[], price=[])
-    # Union of the runs [lo, hi]; both ends rise with the pane, so a run
-    # starts wherever lo leaves a gap after the previous hi.
-    new_run = np.ones(len(lo), dtype=bool)
-    new_run[1:] = lo[1:] > hi[:-1] + hop
-    run_lo = lo[new_run]
-    run_hi = np.maximum.reduceat(hi, np.flatnonzero(new_run))
+    g_ok, lo_ok, hi_ok = gid[ok], lo[ok], hi[ok]
+    new_run = np.ones(len(lo_ok), dtype=bool)
+    new_run[1:] = (g_ok[1:] != g_ok[:-1]) | (lo_ok[1:] > hi_ok[:-1] + hop)
+    starts = np.flatnonzero(new_run)
+    run_lo, run_g = lo_ok[starts], g_ok[starts]
+    run_hi = np.maximum.reduceat(hi_ok, starts) if len(starts) else hi_ok[:0]
     counts = (run_hi - run_lo) // hop + 1
     total = int(counts.sum())
     first = np.repeat(np.cumsum(counts) - counts, counts)
     w = np.repeat(run_lo, counts) + (np.arange(total, dtype=np.int64) - first) * hop
-    # Window [w, w + size) holds panes p with w <= p < w + size.
-    i0 = np.searchsorted(p, w, side="left")
-    i1 = np.searchsorted(p, w + size, side="left")
+    wg = np.repeat(run_g, counts)
+    # Binary searches within a group: key each pane and window bound by
+    # (group, offset from the group's block start minus one window).
+    shift = np.int64(1) << 40
+    base = b0 - size
+    comp_p = gid * shift + (p - base)
+    g_first = np.searchsorted(gid, wg, side="left")
+    w_base = base[g_first]
+    i0 = np.searchsorted(comp_p, wg * shift + (w - w_base), side="left")
+    i1 = np.searchsorted(comp_p, wg * shift + (w + size - w_base), side="left")
+    out = {k: pdf[k].to_numpy()[i0] for k in keys}
+    out["_block"] = pdf["_block"].to_numpy()[i0]
+    out["window_ms"] = w
+    for c in _SLIDING_VALUES:
+        cs = np.concatenate([[0], np.cumsum(pdf[c].to_numpy(np.int64))])
+        out[c] = cs[i1] - cs[i0]
+    last = i1 - 1
+    for c in _SLIDING_LAST:
+        out[c] = pdf[c].to_numpy()[last]
+    return pd.DataFrame(out)
 
-    def window_sum(col):
-        cs = np.concatenate([[0], np.cumsum(pdf[col].to_numpy(np.int64))])
-        return cs[i1] - cs[i0]
 
-    last = i1 - 1
-    out = pd.DataFrame({
-        "window_ms": w,
-        "units": window_sum("units"),
-        "qty": window_sum("qty"),
-        "orders": window_sum("orders"),
-        "last_us": pdf["last_us"].to_numpy(np.int64)[last],
-        "last_qty": pdf["last_qty"].to_numpy()[last],
-        "last_partition": pdf["last_partition"].to_numpy()[last],
-        "last_offset": pdf["last_offset"].to_numpy(np.int64)[last],
-        "price": pdf["price"].to_numpy()[last],
-    })
-    for k in keys:
-        out.insert(0, k, pdf[k].iloc[0])
-    return out[keys + [c for c in out.columns if c not in keys]]
+def _sliding_partition(batches, keys: list[str], size: int, hop: int, block: int):
+    """Stream one task's sorted panes through :func:`_sliding_windows`.
+
+    A (key, block) group may straddle two input batches, so the last group
+    of each batch waits for the next; memory stays within one batch plus
+    one group (at most a block's worth of panes).
+    """
+    carry = None
+    cols = keys + ["_block"]
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        gid = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
+        cut = int(np.searchsorted(gid, gid[-1], side="left"))
+        carry = pdf.iloc[cut:].reset_index(drop=True)
+        if cut:
+            yield _sliding_windows(pdf.iloc[:cut].reset_index(drop=True), keys, size, hop, block)
+    if carry is not None and len(carry):
+        yield _sliding_windows(carry, keys, size, hop, block)
 
 
 def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
-                  method: str = "auto") -> DataFrame:
+                  method: str = "auto", partition_by: list[str] | None = None) -> DataFrame:
     """Per key and sliding window: exact amount, quantity, count and latest order.
 
     ``orders`` has ``keys`` and ts, quantity, item_price, partition, offset.
@@ -147,12 +168,14 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
 
     if method == "explode":
         ex = orders.withColumn("window_ms", F.explode(hopping_starts("ts", size_ms, hop_ms)))
-        return finish(ex.groupBy(*keys, "window_ms").agg(*aggs))
+        out = finish(ex.groupBy(*keys, "window_ms").agg(*aggs))
+        block_of = F.floor(F.col("window_ms") / F.lit(_block_ms(size_ms, hop_ms))).cast("bigint")
+        return out.select(*keys, block_of.alias("_block"), *[c for c in out.columns if c not in keys])
 
     panes = (orders.withColumn("pane", tumbling_start("ts", hop_ms))
                    .groupBy(*keys, "pane").agg(*aggs))
     panes = finish(panes.withColumnRenamed("pane", "window_ms")).withColumnRenamed("window_ms", "pane")
-    block = max(DAY_MS, size_ms) // hop_ms * hop_ms
+    block = _block_ms(size_ms, hop_ms)
     home = F.floor(F.col("pane") / F.lit(block)).cast("bigint")
     reach = F.floor((F.col("pane") - F.lit(size_ms - hop_ms)) / F.lit(block)).cast("bigint")
     # A pane goes to its own block and, when a window starting in the
@@ -160,16 +183,30 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
     blocks = F.when(reach < home, F.array(home, reach)).otherwise(F.array(home))
     panes = (panes.withColumn("_block", F.explode(blocks))
                   .withColumn("orders", F.col("orders").cast("bigint")))
-    key_fields = [f for f in orders.schema.fields if f.name in keys]
+    key_fields = {f.name: f.dataType for f in orders.schema.fields if f.name in keys}
     out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in sorted(key_fields, key=lambda f: keys.index(f.name))]
-        + [T.StructField("window_ms", T.LongType()), T.StructField("units", T.LongType()),
-           T.StructField("qty", T.LongType()), T.StructField("orders", T.LongType()),
-           T.StructField("last_us", T.LongType()), T.StructField("last_qty", T.IntegerType()),
-           T.StructField("last_partition", T.IntegerType()), T.StructField("last_offset", T.LongType()),
-           T.StructField("price", T.DoubleType())])
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _sliding_frame(pdf, keys, size_ms, hop_ms, block)
-
-    return (panes.groupBy(*keys, "_block").applyInPandas(fn, out_schema))
+        [T.StructField(k, key_fields[k]) for k in keys]
+        + [T.StructField("_block", T.LongType()), T.StructField("window_ms", T.LongType()),
+           T.StructField("units", T.LongType()), T.StructField("qty", T.LongType()),
+           T.StructField("orders", T.LongType()), T.StructField("last_us", T.LongType()),
+           T.StructField("last_qty", T.IntegerType()), T.StructField("last_partition", T.IntegerType()),
+           T.StructField("last_offset", T.LongType()), T.StructField("price", T.DoubleType())])
+
+    def fn(batches):
+        yield from _sliding_partition(batches, keys, size_ms, hop_ms, block)
+
+    # The step's output is up to size/hop times its input, so adaptive
+    # execution must not merge its (small) input partitions into a few
+    # tasks: an explicit partition count keeps the work spread out.
+    # ``partition_by`` names the columns the result is laid out by; with
+    # the block it can serve a later per-window step without a shuffle.
+    n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lay = (partition_by or keys) + ["_block"]
+    return (panes.repartition(n, *lay)
+                 .sortWithinPartitions(*keys, "_block", "pane")
+                 .mapInPandas(fn, out_schema))
+
+
+def _block_ms(size_ms: int, hop_ms: int) -> int:
+    """Length of the time blocks panes are grouped in: one window, in hops."""
+    return max(size_ms, hop_ms) // hop_ms * hop_ms

@@ -170,6 +170,8 @@ def _ranking(spark: SparkSession, root: str, size_ms: int, hop_ms: int, method:
     young = (young_buyer_orders(spark, root).filter(F.col("item_type").isNotNull())
              .withColumnRenamed("item_type", "type"))
     w = sliding_sales(young, ["type", "item_name"], size_ms, hop_ms, method)
+    # Ranking groups are (window, category): the rank's sort spills, so a
+    # category with many items in one window costs time, not memory.
     ranked = sales.rank_within(w, ["window_ms", "type"], "units", "item_name")
     return ranked.select(*window_bounds(F.col("window_ms"), size_ms), "type", "item_name",
                          F.timestamp_micros("last_us").alias("last_ts"),

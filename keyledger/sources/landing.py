@@ -73,7 +73,7 @@ def parse_time(c: Column) -> Column:
 def _lines(lines: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     kind = kind_of(F.col("file_name"))
     rows = (lines.withColumn("kind", kind).filter(kind.isin(list(kinds)))
-                 .dropDuplicates(["file_name", "line_no"]))
+                 .distinct())
     fields, blank = split_fields(F.col("line"))
     return rows.select("file_name", "line_no", "line", "kind", fields.alias("_f"), blank.alias("_blank"))
 

@@ -56,14 +56,15 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return df.select(*RECORD.fieldNames())
 
 
-def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per log record, dropping landed copies.
 
-    Copies are identical in every column, so keeping any one of them is
-    exact. This is one hash shuffle on the record id, which spreads evenly:
-    offsets are dense within a partition, so no id is hot.
+    Copies are identical in every column, so ``distinct`` over the record
+    columns keeps exactly one row per (topic, partition, offset). It is one
+    hash aggregate on the row itself, partially applied before its shuffle;
+    the rows hash on their offsets, so no group is hot.
     """
-    return df.dropDuplicates(id_cols or RECORD_ID)
+    return df.distinct()
 
 
 def utf8(c):
@@ -81,6 +82,6 @@ def partition_scan(df: DataFrame, partitions: list[int]) -> DataFrame:
     """
     return (df.filter(F.col("partition").isin(partitions))
               .select("partition", "offset", "timestamp", "key", "value")
-              .dropDuplicates(["partition", "offset"])
+              .distinct()
               .select("partition", "offset", "timestamp",
                       utf8("key").alias("key_text"), utf8("value").alias("value_text")))
