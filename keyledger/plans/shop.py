@@ -263,3 +263,30 @@ def late_order_report(spark: SparkSession, root: str) -> DataFrame:
     lateness = F.floor((F.col("_max_us") - F.col("_us")) / 1000).cast("bigint")
     return late.select("partition", "offset", "ts", F.timestamp_micros("_max_us").alias("max_seen_ts"),
                        lateness.alias("lateness_ms"), (lateness > 86_400_000).alias("beyond_retention"))
+
+
+def sales_revision_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of the running gender totals, in log order.
+
+    Orders count in the order they reached the log (record time, then
+    partition and offset); each same-region order revises its buyer
+    gender's total. One row per revision: the order that caused it, the
+    revision number within the gender, the total after it, and the record
+    the job publishes (key = gender, value = the total as text) with the
+    console line '<gender>-<total>'. The running totals are a chunked
+    prefix scan, so a gender's revisions spread over many tasks.
+    """
+    from keyledger.functions.text import jvm_double
+    from keyledger.operators.prefix import prefix_scan
+    o = orders(spark, root)
+    e = enr.enrich(o, current_users(spark, root), current_products(spark, root))
+    local = (sales.same_region(e).filter(F.col("gender").isNotNull())
+             .join(o.select("partition", "offset", "record_ts"), ["partition", "offset"])
+             .select("gender", "partition", "offset", "record_ts",
+                     enr.exact_amount().cast("decimal(28,4)").alias("_exact")))
+    s = prefix_scan(local, "gender", ["record_ts", "partition", "offset"], F.date_trunc("hour", "record_ts"),
+                    [("_total", "sum", "_exact"), ("revision", "count", "_exact")])
+    total = F.col("_total").cast("double")
+    return s.select("gender", F.col("revision").cast("bigint"), "partition", "offset", "record_ts",
+                    total.alias("amount"), F.col("gender").alias("key"), jvm_double(total).alias("value"),
+                    F.concat(F.col("gender"), F.lit("-"), jvm_double(total)).alias("line"))
