@@ -41,9 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     never invent a machine-local folder: if it is unset, that is an error
     the caller must fix (tests set it to their own scratch folder).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root

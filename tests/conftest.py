@@ -23,8 +23,8 @@ def spark(scratch):
     })
     s.sparkContext.setLogLevel("ERROR")
     # Tests name their own shared folder; a cluster names it in its settings.
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
 
 
