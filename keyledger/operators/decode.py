@@ -20,6 +20,7 @@ from keyledger.sources.topics import utf8
 _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _DIGITS = "^[0-9]+$"
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
+_MAX_MILLIS = 9_223_372_036_854_775
 
 
 def _probe(m: Column, txt: Column, spec: dict[str, str]) -> Column:
@@ -58,7 +59,10 @@ def _field(p: Column, name: str, kind: str) -> tuple[Column, Column]:
         in_range = num.isNotNull()
         if kind == "int":
             in_range = in_range & num.between(_INT_MIN, _INT_MAX)
-        val = F.when(absent, F.lit(0)).otherwise(num).try_cast("int" if kind == "int" else "bigint")
+        else:
+            # Epoch milliseconds must fit a timestamp (microseconds in a long).
+            in_range = in_range & num.between(-_MAX_MILLIS, _MAX_MILLIS)
+        val = F.when(absent, F.lit(0)).when(in_range, num).try_cast("int" if kind == "int" else "bigint")
         return val, absent | in_range
     if kind == "double":
         is_num = t.isin(_INT_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")

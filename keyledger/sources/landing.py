@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.functions.javahash import key_partition
+from keyledger.operators.decode import keep_rows
 
 KINDS = ("orders", "users", "items")
 
@@ -87,7 +88,9 @@ def _reason(blank: Column, fields: Column, checks: list[tuple[str, Column]]) ->
 
 def _checks(kind: str) -> tuple[list[tuple[str, Column]], Column, Column]:
     """(checks, time, number) of the fourth field (and third, for orders)."""
-    f = [F.col("_f")[i] for i in range(4)]
+    # ``get`` reads past the end as null: lines with too few fields are
+    # rejected by the field count, but their checks may still be evaluated.
+    f = [F.get(F.col("_f"), i) for i in range(4)]
     if kind == "orders":
         ts = parse_time(f[2])
         return ([("bad_time", ts.isNotNull()), ("bad_number", _int_ok(f[3]))], ts,
@@ -109,8 +112,8 @@ def _parsed(lines: DataFrame, kind: str) -> DataFrame:
 def load_orders(lines: DataFrame, partitions: int = 3) -> DataFrame:
     """Accepted order lines as keyed order records (key: buyer, JSON value)."""
     from keyledger.operators.records import order_json
-    d = _parsed(lines, "orders").filter(F.col("reason").isNull())
-    f = F.col("_f")
+    d = keep_rows(_parsed(lines, "orders"), F.col("reason").isNull())
+    f = [F.get(F.col("_f"), i) for i in range(4)]
     out = d.select("file_name", "line_no", f[0].alias("user_name"), f[1].alias("item_name"),
                    F.col("_ts").alias("ts"), F.col("_n").alias("quantity"))
     return out.select("*", key_partition("user_name", partitions).alias("partition"),
@@ -119,8 +122,8 @@ def load_orders(lines: DataFrame, partitions: int = 3) -> DataFrame:
 
 def load_users(lines: DataFrame, partitions: int = 3) -> DataFrame:
     """Accepted user lines as keyed profile records (key: name, JSON value)."""
-    d = _parsed(lines, "users").filter(F.col("reason").isNull())
-    f = F.col("_f")
+    d = keep_rows(_parsed(lines, "users"), F.col("reason").isNull())
+    f = [F.get(F.col("_f"), i) for i in range(4)]
     out = d.select("file_name", "line_no", f[0].alias("name"), f[1].alias("address"),
                    f[2].alias("gender"), F.col("_n").alias("age"))
     value = F.to_json(F.struct("name", "address", "gender", "age"), {"ignoreNullFields": "false"})
@@ -129,8 +132,8 @@ def load_users(lines: DataFrame, partitions: int = 3) -> DataFrame:
 
 def load_items(lines: DataFrame, partitions: int = 6) -> DataFrame:
     """Accepted item lines as keyed listing records (key: item name, JSON value)."""
-    d = _parsed(lines, "items").filter(F.col("reason").isNull())
-    f = F.col("_f")
+    d = keep_rows(_parsed(lines, "items"), F.col("reason").isNull())
+    f = [F.get(F.col("_f"), i) for i in range(4)]
     out = d.select("file_name", "line_no", f[0].alias("item_name"), f[1].alias("address"),
                    f[2].alias("type"), F.col("_n").alias("price"))
     value = F.to_json(F.struct(F.col("item_name").alias("itemName"), "address", "type", "price"),
@@ -151,5 +154,5 @@ def rejects(lines: DataFrame) -> DataFrame:
         r = _reason(F.col("_blank"), F.col("_f"), checks)
         reason = (F.when(F.col("kind") == kind, r) if reason is None
                   else reason.when(F.col("kind") == kind, r))
-    return (d.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return (keep_rows(d.withColumn("reason", reason), F.col("reason").isNotNull())
              .select("file_name", "line_no", "kind", "reason", "line"))
