@@ -119,52 +119,47 @@ USER_SPEC = dict(zip(USER_FIELDS, ["string", "string", "string", "int"]))
 ITEM_SPEC = dict(zip(ITEM_FIELDS, ["string", "string", "string", "double"]))
 
 
-def _envelope(df: DataFrame) -> DataFrame:
-    return df.select("partition", "offset", "timestamp", "key", "value")
-
-
-def _once(df: DataFrame, dedupe: bool) -> DataFrame:
-    """Landed copies removed when ``dedupe``.
-
-    Copies of a record are identical in every column, so they decode to
-    identical rows, and a ``distinct`` over the decoded row removes them.
-    Decoding first means the shuffle carries compact typed rows, rejected
-    records never reach it, and the decode runs where the data is read. The
-    distinct groups on the columns themselves, with no aggregate buffers, so
-    it stays a hash aggregate with partial aggregation before the shuffle.
+def _envelope(df: DataFrame, dedupe: bool = False) -> DataFrame:
+    """The envelope columns, landed copies removed when ``dedupe``.
+
+    Copies of a record are identical in every column, so a ``distinct``
+    over the envelope removes them: it groups on the columns themselves,
+    with no aggregate buffers, so it stays a hash aggregate with partial
+    aggregation before its shuffle. Decoding runs after that shuffle, spread
+    over its partitions whatever the layout of the input files, and reads
+    each record once.
     """
-    return df.distinct() if dedupe else df
+    env = df.select("partition", "offset", "timestamp", "key", "value")
+    return env.distinct() if dedupe else env
 
 
 def decode_orders_with_reason(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every order record with its decoded fields and reject reason."""
-    d = decode_json(_envelope(records), ORDER_SPEC)
-    return _once(d.select(
+    d = decode_json(_envelope(records, dedupe), ORDER_SPEC)
+    return d.select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("key_text"), utf8("value").alias("raw_value"), "_reason",
         F.col("_f_userName").alias("user_name"), F.col("_f_itemName").alias("item_name"),
         F.timestamp_millis(F.col("_f_transactionDate")).alias("ts"),
-        F.col("_f_quantity").alias("quantity")), dedupe)
+        F.col("_f_quantity").alias("quantity"))
 
 
 def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed orders, one per accepted record (copies of a record count once)."""
-    d = decode_json(_envelope(records), ORDER_SPEC)
-    kept = keep_rows(d, F.col("_reason").isNull()).select(
+    d = decode_json(_envelope(records, dedupe), ORDER_SPEC)
+    return keep_rows(d, F.col("_reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         F.col("_f_userName").alias("user_name"), F.col("_f_itemName").alias("item_name"),
         F.timestamp_millis(F.col("_f_transactionDate")).alias("ts"),
         F.col("_f_quantity").alias("quantity"))
-    return _once(kept, dedupe)
 
 
 def order_rejects(records: DataFrame) -> DataFrame:
     """Order records that cannot be decoded, with the first reason that applies."""
-    d = decode_json(_envelope(records), ORDER_SPEC)
-    bad = keep_rows(d, F.col("_reason").isNotNull()).select(
+    d = decode_json(_envelope(records, True), ORDER_SPEC)
+    return keep_rows(d, F.col("_reason").isNotNull()).select(
         "partition", "offset", utf8("key").alias("key_text"), F.col("_reason").alias("reason"),
         utf8("value").alias("raw_value"))
-    return _once(bad, True)
 
 
 def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -173,9 +168,9 @@ def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
     A tombstone is kept as ``deleted = true`` with null fields; undecodable
     values are left out (see :func:`profile_rejects`).
     """
-    d = decode_json(_envelope(records), USER_SPEC)
+    d = decode_json(_envelope(records, dedupe), USER_SPEC)
     deleted = F.col("value").isNull()
-    kept = keep_rows(d, deleted | F.col("_reason").isNull()).select(
+    return keep_rows(d, deleted | F.col("_reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("name_key"),
         F.when(~deleted, F.col("_f_name")).alias("name"),
@@ -183,14 +178,13 @@ def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(~deleted, F.col("_f_gender")).alias("gender"),
         F.when(~deleted, F.col("_f_age")).cast("int").alias("age"),
         deleted.alias("deleted"))
-    return _once(kept, dedupe)
 
 
 def decode_items(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Listing versions and delistings, one per kept items record."""
-    d = decode_json(_envelope(records), ITEM_SPEC)
+    d = decode_json(_envelope(records, dedupe), ITEM_SPEC)
     deleted = F.col("value").isNull()
-    kept = keep_rows(d, deleted | F.col("_reason").isNull()).select(
+    return keep_rows(d, deleted | F.col("_reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("item_key"),
         F.when(~deleted, F.col("_f_itemName")).alias("item_name"),
@@ -198,13 +192,11 @@ def decode_items(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(~deleted, F.col("_f_type")).alias("type"),
         F.when(~deleted, F.col("_f_price")).cast("double").alias("price"),
         deleted.alias("deleted"))
-    return _once(kept, dedupe)
 
 
 def profile_rejects(records: DataFrame, spec: dict[str, str]) -> DataFrame:
     """Non-tombstone records of a profile topic that cannot be decoded."""
-    d = decode_json(_envelope(records), spec)
-    bad = keep_rows(d, F.col("value").isNotNull() & F.col("_reason").isNotNull()).select(
+    d = decode_json(_envelope(records, True), spec)
+    return keep_rows(d, F.col("value").isNotNull() & F.col("_reason").isNotNull()).select(
         "partition", "offset", utf8("key").alias("key_text"),
         F.col("_reason").alias("reason"), utf8("value").alias("raw_value"))
-    return _once(bad, True)
