@@ -21,10 +21,12 @@ starting there still reaches it; even the hottest item stays bounded.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyledger.operators.enrich import MONEY_SCALE, exact_amount
 
@@ -62,19 +64,40 @@ _SLIDING_VALUES = ["units", "qty", "orders"]
 _SLIDING_LAST = ["last_us", "last_qty", "last_partition", "last_offset", "price"]
 
 
-def _sliding_windows(pdf: pd.DataFrame, keys: list[str], size: int, hop: int, block: int) -> pd.DataFrame:
-    """All sliding windows of the (key, block) groups in ``pdf``.
+def _run_ids(table: pa.Table, cols: list[str]) -> np.ndarray:
+    """Ids of the runs of equal ``cols`` values in a sorted table (nulls equal)."""
+    n = table.num_rows
+    change = np.zeros(n, dtype=bool)
+    if n:
+        change[0] = True
+    for c in cols:
+        col = table.column(c)
+        a, b = col.slice(1), col.slice(0, max(n - 1, 0))
+        a_null, b_null = pc.is_null(a), pc.is_null(b)
+        differs = pc.or_(pc.fill_null(pc.not_equal(a, b), False), pc.xor(a_null, b_null))
+        change[1:] |= np.asarray(differs.to_numpy(zero_copy_only=False), dtype=bool)
+    return np.cumsum(change) - 1
 
-    ``pdf`` holds whole groups, sorted by (key, block, pane); panes are
+
+def _sliding_windows(table: pa.Table, keys: list[str], size: int, hop: int, block: int) -> pa.Table:
+    """All sliding windows of the (key, block) groups in ``table``.
+
+    ``table`` holds whole groups, sorted by (key, block, pane); panes are
     epoch-ms starts, multiples of ``hop``. Each group yields one row per
     window start inside its block that has at least one pane. Work is
     vectorised over all groups at once: windows come from the union of the
     runs of starts each pane reaches, and each window's sums are prefix-sum
-    differences between two binary searches.
+    differences between two binary searches. Key columns are gathered with
+    Arrow's ``take``, so no Python object is made per output row.
     """
-    gid = pdf.groupby(keys + ["_block"], sort=False, dropna=False).ngroup().to_numpy(np.int64)
-    p = pdf["pane"].to_numpy(np.int64)
-    b0 = pdf["_block"].to_numpy(np.int64) * block
+    gid = _run_ids(table, keys + ["_block"]).astype(np.int64)
+
+    def num(c):
+        return np.asarray(table.column(c).to_numpy(zero_copy_only=False))
+
+    p = num("pane").astype(np.int64)
+    blk = num("_block").astype(np.int64)
+    b0 = blk * block
     lo = np.maximum(p - size + hop, b0)
     hi = np.minimum(p, b0 + block - hop)
     ok = lo <= hi
@@ -98,39 +121,42 @@ def _sliding_windows(pdf: pd.DataFrame, keys: list[str], size: int, hop: int, bl
     w_base = base[g_first]
     i0 = np.searchsorted(comp_p, wg * shift + (w - w_base), side="left")
     i1 = np.searchsorted(comp_p, wg * shift + (w + size - w_base), side="left")
-    out = {k: pdf[k].to_numpy()[i0] for k in keys}
-    out["_block"] = pdf["_block"].to_numpy()[i0]
-    out["window_ms"] = w
+    take0 = pa.array(i0)
+    cols = {k: table.column(k).take(take0) for k in keys}
+    cols["_block"] = pa.array(blk[i0], pa.int64())
+    cols["window_ms"] = pa.array(w, pa.int64())
     for c in _SLIDING_VALUES:
-        cs = np.concatenate([[0], np.cumsum(pdf[c].to_numpy(np.int64))])
-        out[c] = cs[i1] - cs[i0]
-    last = i1 - 1
+        cs = np.concatenate([[0], np.cumsum(num(c).astype(np.int64))])
+        cols[c] = pa.array(cs[i1] - cs[i0], pa.int64())
+    last = pa.array(i1 - 1)
     for c in _SLIDING_LAST:
-        out[c] = pdf[c].to_numpy()[last]
-    return pd.DataFrame(out)
+        cols[c] = table.column(c).take(last)
+    return pa.table(cols)
 
 
-def _sliding_partition(batches, keys: list[str], size: int, hop: int, block: int):
+def _sliding_partition(batches, keys: list[str], size: int, hop: int, block: int, schema: pa.Schema):
     """Stream one task's sorted panes through :func:`_sliding_windows`.
 
     A (key, block) group may straddle two input batches, so the last group
     of each batch waits for the next; memory stays within one batch plus
-    one group (at most a block's worth of panes).
+    one group (at most two blocks of panes).
     """
     carry = None
     cols = keys + ["_block"]
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if carry is not None and carry.num_rows:
+            table = pa.concat_tables([carry, table])
+        if table.num_rows == 0:
             continue
-        gid = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
+        table = table.combine_chunks()
+        gid = _run_ids(table, cols)
         cut = int(np.searchsorted(gid, gid[-1], side="left"))
-        carry = pdf.iloc[cut:].reset_index(drop=True)
+        carry = table.slice(cut)
         if cut:
-            yield _sliding_windows(pdf.iloc[:cut].reset_index(drop=True), keys, size, hop, block)
-    if carry is not None and len(carry):
-        yield _sliding_windows(carry, keys, size, hop, block)
+            yield from _sliding_windows(table.slice(0, cut), keys, size, hop, block).cast(schema).to_batches()
+    if carry is not None and carry.num_rows:
+        yield from _sliding_windows(carry, keys, size, hop, block).cast(schema).to_batches()
 
 
 def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
@@ -192,8 +218,10 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
            T.StructField("last_qty", T.IntegerType()), T.StructField("last_partition", T.IntegerType()),
            T.StructField("last_offset", T.LongType()), T.StructField("price", T.DoubleType())])
 
+    arrow_schema = to_arrow_schema(out_schema)
+
     def fn(batches):
-        yield from _sliding_partition(batches, keys, size_ms, hop_ms, block)
+        yield from _sliding_partition(batches, keys, size_ms, hop_ms, block, arrow_schema)
 
     # The step's output is up to size/hop times its input, so adaptive
     # execution must not merge its (small) input partitions into a few
@@ -204,7 +232,7 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
     lay = (partition_by or keys) + ["_block"]
     return (panes.repartition(n, *lay)
                  .sortWithinPartitions(*keys, "_block", "pane")
-                 .mapInPandas(fn, out_schema))
+                 .mapInArrow(fn, out_schema))
 
 
 def _block_ms(size_ms: int, hop_ms: int) -> int:
