@@ -18,6 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyledger._workers import ship_by_value
+
+ship_by_value(__name__)
 
 
 def _agg(how: str, src: str) -> Column:
@@ -62,3 +67,63 @@ def prefix_scan(df: DataFrame, key: str, order: list[str], chunk: Column,
             v = F.coalesce(v, F.lit(0)) if inclusive else v
         outs.append(v.alias(out))
     return j.select(*df.columns, *outs)
+
+
+def keyed_fold(df: DataFrame, key: str, order: list[str], chunk: Column, state: list[tuple[str, T.DataType]],
+               scan, combine, merge) -> DataFrame:
+    """Fold user functions over each key's rows in ``order``, chunk by chunk.
+
+    The fold must form a monoid so that chunks can run in parallel:
+
+    - ``scan(pdf)`` gets one (key, chunk) group sorted by ``order`` and
+      returns it with the ``state`` columns holding the running state from
+      the identity, this row included;
+    - ``merge(a, b)`` combines two states (dicts of the state columns), ``a``
+      before ``b``;
+    - ``combine(carry, pdf)`` applies the state of the key's earlier chunks
+      (a dict) to a chunk's running states.
+
+    A chunk's total is its last running state; each key's chunk totals
+    (one row per chunk) are merged in chunk order into carries, which are
+    joined back and applied. ``state`` lists (column, Spark data type).
+    """
+    import pandas as pd
+
+    d = df.withColumn("_chunk", chunk)
+    state_cols = [c for c, _ in state]
+    local_schema = T.StructType(d.schema.fields + [T.StructField(c, t) for c, t in state])
+
+    def local_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        return scan(pdf.sort_values(order, kind="stable").reset_index(drop=True))
+
+    local = d.groupBy(key, "_chunk").applyInPandas(local_fn, local_schema)
+    last = F.max_by(F.struct(*state_cols), F.struct(*order))
+    totals = local.groupBy(key, "_chunk").agg(last.alias("_t")).select(key, "_chunk", "_t.*")
+    carry_schema = T.StructType([d.schema[key], T.StructField("_chunk", d.schema["_chunk"].dataType)]
+                                + [T.StructField(f"_c_{c}", t) for c, t in state])
+
+    def carry_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="stable").reset_index(drop=True)
+        acc, rows = None, []
+        for rec in pdf.to_dict("records"):
+            if acc is not None:
+                rows.append({key: rec[key], "_chunk": rec["_chunk"], **{f"_c_{c}": acc[c] for c in state_cols}})
+            cur = {c: rec[c] for c in state_cols}
+            acc = cur if acc is None else merge(acc, cur)
+        return pd.DataFrame(rows, columns=[f.name for f in carry_schema.fields])
+
+    carries = totals.groupBy(key).applyInPandas(carry_fn, carry_schema)
+    joined = local.join(carries, [key, "_chunk"], "left")
+    out_schema = T.StructType([f for f in local_schema.fields if f.name != "_chunk"])
+
+    def apply_fn(batches):
+        for pdf in batches:
+            has = pdf[f"_c_{state_cols[0]}"].notna()
+            parts = [pdf[~has]]
+            for _, grp in pdf[has].groupby([key, "_chunk"], sort=False):
+                carry = {c: grp[f"_c_{c}"].iloc[0] for c in state_cols}
+                parts.append(combine(carry, grp))
+            out = pd.concat(parts, ignore_index=True) if parts else pdf
+            yield out[[f.name for f in out_schema.fields]]
+
+    return joined.mapInPandas(apply_fn, out_schema)

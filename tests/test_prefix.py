@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyledger.operators.prefix import prefix_scan
 
@@ -29,3 +30,33 @@ def test_exclusive_prefix(spark):
     w = Window.partitionBy("p").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("p", "o", "v", F.max("v").over(w).alias("m"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_keyed_fold_with_user_functions(spark):
+    from keyledger.operators.prefix import keyed_fold
+    random.seed(5)
+    rows = [("hot" if random.random() < 0.5 else f"k{random.randint(0, 5)}", i, random.randint(1, 9))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "key string, t long, v long")
+
+    # A user fold: running total and running maximum of v.
+    def scan(pdf):
+        pdf["total"] = pdf["v"].cumsum()
+        pdf["peak"] = pdf["v"].cummax()
+        return pdf
+
+    def merge(a, b):
+        return {"total": a["total"] + b["total"], "peak": max(a["peak"], b["peak"])}
+
+    def combine(carry, pdf):
+        pdf = pdf.copy()
+        pdf["total"] = pdf["total"] + carry["total"]
+        pdf["peak"] = pdf["peak"].clip(lower=carry["peak"])
+        return pdf
+
+    got = keyed_fold(df, "key", ["t"], F.floor(F.col("t") / 50), [("total", T.LongType()), ("peak", T.LongType())],
+                     scan, combine, merge)
+    w = Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("key", "t", "v", F.sum("v").over(w).alias("total"), F.max("v").over(w).alias("peak"))
+    assert got.count() == df.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
