@@ -159,11 +159,12 @@ def int32_bytes(c):
     return F.unhex(F.lpad(F.hex(masked), 8, "0"))
 
 
-# Event times the shop's time extractor gives records that carry no order
-# time: user profiles, item listings, and anything it cannot read (UTC).
-USER_RECORD_TIME = "2015-12-11 00:00:10"
-ITEM_RECORD_TIME = "2015-12-11 01:00:10"
-FALLBACK_RECORD_TIME = "2015-11-10 00:00:10"
+# Event times (epoch ms) the shop's time extractor gives records that carry
+# no order time: user profiles 2015-12-11 00:00:10 UTC, item listings
+# 2015-12-11 01:00:10 UTC, anything it cannot read 2015-11-10 00:00:10 UTC.
+USER_RECORD_TIME_MS = 1449792010000
+ITEM_RECORD_TIME_MS = 1449795610000
+FALLBACK_RECORD_TIME_MS = 1447113610000
 
 
 def assign_event_time(order_rows: DataFrame, user_records: DataFrame,
@@ -175,9 +176,9 @@ def assign_event_time(order_rows: DataFrame, user_records: DataFrame,
     """
     o = order_rows.select(F.lit("orders").alias("topic"), "partition", "offset",
                           F.when(F.col("_reason").isNull(), F.col("ts"))
-                           .otherwise(F.to_timestamp(F.lit(FALLBACK_RECORD_TIME))).alias("event_time"))
+                           .otherwise(F.timestamp_millis(F.lit(FALLBACK_RECORD_TIME_MS))).alias("event_time"))
     u = (user_records.select("topic", "partition", "offset").distinct()
-                     .withColumn("event_time", F.to_timestamp(F.lit(USER_RECORD_TIME))))
+                     .withColumn("event_time", F.timestamp_millis(F.lit(USER_RECORD_TIME_MS))))
     i = (item_records.select("topic", "partition", "offset").distinct()
-                     .withColumn("event_time", F.to_timestamp(F.lit(ITEM_RECORD_TIME))))
+                     .withColumn("event_time", F.timestamp_millis(F.lit(ITEM_RECORD_TIME_MS))))
     return o.unionByName(u).unionByName(i)
