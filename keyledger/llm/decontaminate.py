@@ -68,7 +68,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     leaks = leaked_items(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                          benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")))
-    lists = leaks.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("item")).alias("__items"))
+    lists = leaks.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("item")).alias("__items")).checkpoint()
     names = [c for c in docs.columns if c != "leaked_items"]
     empty = F.array().cast(lists.schema["__items"].dataType)
     return docs.select(*names, F.col(id_col).alias("__id")).join(_small(lists), "__id", "left").select(
