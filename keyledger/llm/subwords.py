@@ -17,18 +17,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyledger._workers import ship_by_value
+from keyledger.llm import wordhash
 from keyledger.llm.tables import saved
 
 ship_by_value(__name__)
 
 LONGEST = 16  # characters of the model's longest piece
 CACHE = 400_000  # words a task remembers
+ROWS = 500       # texts decoded at a time
 MARK = "▁"
 
 
@@ -191,9 +194,10 @@ def _combined(rows: pa.Table) -> pa.Table:
 def _encoded(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
-            ids = [None if t is None else encoder.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        for whole in batches:
+            for batch in wordhash.slices(whole, "text"):
+                ids = [None if t is None else encoder.encode(t) for t in batch.column("text").to_pylist()]
+                yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
     return run
 
 
@@ -237,8 +241,12 @@ def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Encoder(model).model
-        for batch in batches:
-            texts = [None if i is None else decoder.decode(i) if i else "" for i in batch.column(ids_col).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
+        for whole in batches:
+            for at in range(0, len(whole), ROWS):
+                batch = whole.slice(at, ROWS)
+                column = batch.column(ids_col)
+                ends, ids = np.cumsum(column.value_lengths().fill_null(0).to_numpy(False)), column.flatten().to_numpy(False)
+                texts = [decoder.decode(part.tolist()) if len(part) else "" for part in np.split(ids, ends[:-1])]
+                yield pa.record_batch([*batch.columns, pa.array(texts, pa.string(), mask=column.is_null().to_numpy(False))], [*names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
