@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             values = np.concatenate([content(batch.column("text")), metadata(batch)], 1)
             yield pa.record_batch([batch.column("label"), pa.array(list(values), pa.list_(pa.float64()))], ["label", "x"])
 
-    sample = docs.join(drawn[0].union(drawn[1]), "doc_id").mapInArrow(measured, "label double, x array<double>").toPandas()
+    sample = docs.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").mapInArrow(measured, "label double, x array<double>").toPandas()
     sample = sample.iloc[np.argsort([zlib.crc32(np.array(x).tobytes()) for x in sample["x"]], kind="stable")]  # the same order in every run
     x = np.array(sample["x"].tolist(), float).reshape(len(sample), 10 + SOURCES + 3)
     weights, combined = co_train([x[:, :10], x[:, 10:]], sample["label"].to_numpy(float))
