@@ -18,20 +18,24 @@ from keyledger.schemas import ITEM_FIELDS, ORDER_FIELDS, USER_FIELDS
 from keyledger.sources.topics import utf8
 
 _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
+_MAX_PRICE = 1e17  # prices below it are summed exactly
+# One whole JSON value is what stands alone in an array; strict JSON only.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 _MAX_MILLIS = 9_223_372_036_854_775
 
 
-def _probe(m: Column, txt: Column, spec: dict[str, str]) -> Column:
-    """JSON types and raw readings of each field of a value parsed as a map.
+def _probe(values: Column, spec: dict[str, str]) -> Column:
+    """JSON types and raw readings of each field of a value parsed as a list of maps.
 
     A field's type is null when the field is absent and 'VOID' for a JSON
     null. ``obj`` holds when the text is one JSON object with distinct keys;
     ``extra`` when it has a key outside ``spec``.
     """
+    m = F.get(values, F.lit(0))
     keys = F.map_keys(m)
-    parts = [(m.isNotNull() & txt.rlike(r"\}\s*$")
+    parts = [(m.isNotNull() & (F.size(values) == 1)
               & (F.size(keys) == F.size(F.array_distinct(keys)))).alias("obj"),
              (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in spec]))) > 0).alias("extra")]
     for name, kind in spec.items():
@@ -66,6 +70,7 @@ def _field(p: Column, name: str, kind: str) -> tuple[Column, Column]:
         return val, absent | in_range
     if kind == "double":
         is_num = t.isin(_INT_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
+        is_num = is_num & (F.abs(p[f"d_{name}"]) < _MAX_PRICE)
         val = F.when(absent, F.lit(0.0)).otherwise(F.when(is_num, p[f"d_{name}"]))
         return val, absent | is_num
     raise ValueError(kind)
@@ -88,8 +93,8 @@ def decode_json(df: DataFrame, spec: dict[str, str], value_col: str = "value") -
     the predicate.
     """
     txt = utf8(value_col)
-    parsed = df.withColumn("_m", F.from_json(txt, "map<string,variant>"))
-    probed = parsed.withColumn("_p", _probe(F.col("_m"), txt, spec))
+    parsed = df.withColumn("_m", F.from_json(F.concat(F.lit("["), txt, F.lit("]")), "array<map<string,variant>>", _STRICT))
+    probed = parsed.withColumn("_p", _probe(F.col("_m"), spec))
     p = F.col("_p")
     fields = {name: _field(p, name, kind) for name, kind in spec.items()}
     types_ok = F.lit(True)

@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Money is summed exactly as decimals with this many places, then cast to
-# double once at the end, so totals do not depend on row order.
+# Prices are decimals of up to 17 digits before the point and 10 after it, so
+# that a price times a quantity is exact in 38 digits. Sums are cast to double
+# once at the end and do not depend on row order. Window totals are whole
+# numbers of 10**-MONEY_SCALE.
+MONEY = "decimal(27,10)"
 MONEY_SCALE = 4
-MONEY = f"decimal(18,{MONEY_SCALE})"
 
 ENRICHED_COLUMNS = ["partition", "offset", "user_name", "item_name", "ts", "quantity",
                     "user_address", "gender", "age", "item_address", "item_type",

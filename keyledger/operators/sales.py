@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyledger.operators.enrich import exact_amount
+from keyledger.operators.enrich import MONEY, exact_amount
 
 
 def _amount_sum():
@@ -63,7 +63,7 @@ def item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     listing = items.select(F.col("item_name").alias("_i"), F.col("price").alias("_p"))
     j = per_item.join(listing, per_item["item_name"] == listing["_i"], "left")
     # The amount at one price is exact: quantity sum x price.
-    amount = (F.col("total_quantity").cast("decimal(20,0)") * F.coalesce(F.col("_p"), F.lit(0.0)).cast("decimal(18,4)"))
+    amount = (F.col("total_quantity").cast("decimal(20,0)") * F.coalesce(F.col("_p"), F.lit(0.0)).cast(MONEY))
     return j.select("item_name", "order_count", "total_quantity",
                     amount.cast("double").alias("amount"), F.col("_i").isNotNull().alias("known"))
 

@@ -179,20 +179,18 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
     if method == "auto":
         method = "panes" if per_row > 16 else "explode"
     scale = 10 ** MONEY_SCALE
-    # The latest order is picked with one exact numeric key per row, so
-    # that every aggregate buffer is fixed-width and the aggregation stays a
-    # hash aggregate (a struct-valued max_by would force a sort-based one).
-    last_key = _latest_key("ts", "partition", "offset")
-    last = {"us": F.unix_micros("ts"), "q": F.col("quantity"), "p": F.col("partition"),
-            "o": F.col("offset"), "price": F.col("item_price")}
+    # Structs compare field by field, so the greatest is the latest order
+    # whatever the size of its time, partition and offset.
+    last = F.max(F.struct(F.unix_micros("ts").alias("us"), F.col("partition").alias("p"), F.col("offset").alias("o"),
+                          F.col("quantity").alias("q"), F.col("item_price").alias("price")))
     aggs = [F.sum(exact_amount()).alias("_exact"), F.sum("quantity").cast("bigint").alias("qty"),
-            F.count(F.lit(1)).alias("orders")] + [F.max_by(v, last_key).alias(f"_l_{k}") for k, v in last.items()]
+            F.count(F.lit(1)).alias("orders")] + [last.alias("_l")]
 
     def finish(df):
         return df.select(*keys, "window_ms", (F.col("_exact") * F.lit(scale)).cast("bigint").alias("units"),
-                         "qty", "orders", F.col("_l_us").alias("last_us"), F.col("_l_q").alias("last_qty"),
-                         F.col("_l_p").alias("last_partition"), F.col("_l_o").alias("last_offset"),
-                         F.col("_l_price").alias("price"))
+                         "qty", "orders", F.col("_l.us").alias("last_us"), F.col("_l.q").alias("last_qty"),
+                         F.col("_l.p").alias("last_partition"), F.col("_l.o").alias("last_offset"),
+                         F.col("_l.price").alias("price"))
 
     if method == "explode":
         ex = orders.withColumn("window_ms", F.explode(hopping_starts("ts", size_ms, hop_ms)))
@@ -237,17 +235,6 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
                  .mapInArrow(fn, out_schema))
 
 
-def _latest_key(ts: str, partition: str, offset: str) -> Column:
-    """(ts, partition, offset) packed into one exactly ordered decimal(38,0).
-
-    Microseconds since the epoch, then 5 digits of partition and 17 of
-    offset: ordering the packed value orders the triple.
-    """
-    d = "decimal(38,0)"
-    return (F.unix_micros(F.col(ts)).cast(d) * F.lit("1" + "0" * 22).cast(d)
-            + F.col(partition).cast(d) * F.lit("1" + "0" * 17).cast(d) + F.col(offset).cast(d))
-
-
 def _block_ms(size_ms: int, hop_ms: int) -> int:
     """Length of the time blocks panes are grouped in: one window, in hops."""
     return max(size_ms, hop_ms) // hop_ms * hop_ms

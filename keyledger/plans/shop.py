@@ -239,7 +239,7 @@ def running_user_spend(spark: SparkSession, root: str) -> DataFrame:
     from keyledger.operators.prefix import prefix_scan
     e = (enriched_orders(spark, root).filter(F.col("user_name").isNotNull())
          .select("partition", "offset", "user_name", "ts", "amount",
-                 enr.exact_amount().cast("decimal(28,4)").alias("_exact")))
+                 enr.exact_amount().alias("_exact")))
     s = prefix_scan(e, "user_name", ["ts", "partition", "offset"], F.date_trunc("hour", "ts"),
                     [("_run", "sum", "_exact"), ("running_orders", "count", "_exact")])
     return s.select("partition", "offset", "user_name", "ts", "amount",
@@ -283,7 +283,7 @@ def sales_revision_feed(spark: SparkSession, root: str) -> DataFrame:
     local = (sales.same_region(e).filter(F.col("gender").isNotNull())
              .join(o.select("partition", "offset", "record_ts"), ["partition", "offset"])
              .select("gender", "partition", "offset", "record_ts",
-                     enr.exact_amount().cast("decimal(28,4)").alias("_exact")))
+                     enr.exact_amount().alias("_exact")))
     s = prefix_scan(local, "gender", ["record_ts", "partition", "offset"], F.date_trunc("hour", "record_ts"),
                     [("_total", "sum", "_exact"), ("revision", "count", "_exact")])
     total = F.col("_total").cast("double")

@@ -23,25 +23,25 @@ from keyledger.operators.decode import keep_rows
 
 KINDS = ("orders", "users", "items")
 
-_INT = r"^-?[0-9]+$"
+_INT = r"\A-?[0-9]+\z"
 # A decimal number with optional sign and exponent; blanks around it allowed.
-_DECIMAL = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DECIMAL = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
+_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def kind_of(file_name) -> Column:
-    """'orders', 'users' or 'items' from the file's path segment, else null."""
-    seg = F.regexp_extract(file_name, r"(^|/)(orders|users|items)/", 2)
+    """'orders', 'users' or 'items' from the last such segment of the file's path, else null."""
+    seg = F.regexp_extract(file_name, r"^(?:.*/)?(orders|users|items)/", 1)
     return F.when(seg != "", seg)
 
 
 def split_fields(line: Column) -> tuple[Column, Column]:
     """(fields, blank) of a raw line."""
-    no_cr = F.regexp_replace(line, r"\r$", "")
-    blank = no_cr.rlike(r"^\s*$")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
+    blank = no_cr.rlike(r"\A\s*\z")
     # Removing the trailing run of separators first drops exactly the
     # trailing empty fields that the split would produce.
-    body = F.regexp_replace(no_cr, r"(\s*,\s*)+$", "")
+    body = F.regexp_replace(no_cr, r"\s*,[\s,]*\z", "")
     fields = F.split(body, r"\s*,\s*", -1)
     return fields, blank
 
