@@ -12,10 +12,10 @@ with an equal slice meet in one leaf. At a Jaccard similarity of 0.8 a slice
 is equal with a chance of 0.4 or more, so a link that meets in no leaf has a
 chance below 1e-10, about that of a collision of the 64-bit hashes.
 
-Leaves are worked in two passes so that a large group of copies never yields
-all its pairs. First every member is compared with the leaf's first document.
-Then only leaves that still hold several components are searched, in blocks,
-for pairs across components.
+Leaves are worked in passes so that a large group of copies never yields all
+its pairs. First every member is compared with the leaf's first document, then
+those still apart with one drawn at random. Only leaves that even so hold
+several components are searched, in blocks, for all pairs across components.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ ship_by_value(__name__)
 SLICES = 48
 PER_SLICE = 4      # shingles of a slice at most, on average
 GROUPS = 128
+TURNS = 1          # times that members still apart are compared with a drawn one
 LEAF = 256         # members of a leaf that are compared within one task's block
 
 # 100 * shared >= 80 * (size_a + size_b - shared), with the shared number or a bound of it
@@ -140,6 +141,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, points: DataFrame, words: int)
     return counted.where(LINKED.format(shared="shared")).select("a", "b")
 
 
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(leaf, id, label) of the members, with the component that the links so far give them."""
+    label = components(links).withColumnRenamed("node", "id")
+    return members.join(label, "id", "left").select("leaf", "id", F.coalesce("component", "id").alias("label"))
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 or more.
 
@@ -163,9 +170,20 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = members.where("id > a").select("a", F.col("id").alias("b")).distinct()
     links = saved(_verified(pairs, texts, distinct, words), "jaccard-links")
 
-    label = components(links)
-    members = members.select("leaf", "id").join(label.withColumnRenamed("node", "id"), "id", "left").select(
-        "leaf", "id", F.coalesce("component", "id").alias("label"))
+    tested = pairs
+    members = members.select("leaf", "id")
+    for turn in range(TURNS):
+        # Members still apart from their leaf's component meet another one, drawn anew for every leaf.
+        apart = _labelled(members, links)
+        drawn = apart.groupBy("leaf").agg(F.min(F.struct(F.xxhash64("id", "leaf", F.lit(turn)), "id", "label")).alias("d"),
+                                          F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        pairs = apart.join(drawn, "leaf").where("label != d.label").select(
+            F.least("id", "d.id").alias("a"), F.greatest("id", "d.id").alias("b")).distinct()
+        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "jaccard-drawn")
+        links = saved(links.union(_verified(pairs, texts, distinct, words)), "jaccard-links")
+        tested = tested.union(pairs)
+
+    members = _labelled(members, links)
     mixed = members.groupBy("leaf").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")) \
         .where("low < high").select("leaf", F.ceil(F.col("size") / LEAF).cast("int").alias("blocks"))
     # A leaf's members are dealt into blocks; each pair of blocks is one group of work.
@@ -174,7 +192,6 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "leaf", "id", "label", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
         (F.col("block") <= F.col("other")).alias("home"))
     across = dealt.join(distinct.select("id", "n", "counts"), "id").groupBy("leaf", "x", "y").applyInArrow(_across, "a long, b long")
-    tested = pairs.select("a", "b")
     more = _verified(across.distinct().join(tested, ["a", "b"], "left_anti"), texts, distinct, words)
 
     final = components(links.union(more))
