@@ -31,12 +31,13 @@ def exact_amount(quantity: str = "quantity", price: str = "item_price"):
     return F.col(quantity).cast("decimal(10,0)") * F.col(price).cast(MONEY)
 
 
-def enrich(orders: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def enrich(orders: DataFrame, users: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every order with its buyer's profile and its item's listing.
 
     ``users`` and ``items`` are current tables (name, address, gender, age)
     and (item_name, address, type, price). No order is dropped or repeated:
-    both tables have one row per name.
+    both tables have one row per name. ``keep`` names order columns to carry
+    along besides the usual ones.
     """
     u = users.select(F.col("name").alias("_u_name"), F.col("address").alias("user_address"),
                      "gender", F.col("age").alias("_u_age"))
@@ -45,7 +46,7 @@ def enrich(orders: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     j = (orders.join(u, orders["user_name"] == u["_u_name"], "left")
                .join(i, orders["item_name"] == i["_i_name"], "left"))
     return j.select(
-        "partition", "offset", "user_name", "item_name", "ts", "quantity",
+        "partition", "offset", *keep, "user_name", "item_name", "ts", "quantity",
         "user_address", "gender",
         F.when(F.col("_u_name").isNull(), F.lit(0)).otherwise(F.coalesce("_u_age", F.lit(0))).cast("int").alias("age"),
         "item_address", "item_type",

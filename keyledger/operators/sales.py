@@ -8,11 +8,13 @@ genders, a reseller, a best-selling item) before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators.enrich import MONEY, exact_amount
 
+DAY_MS = 86_400_000
+
 
 def _amount_sum():
     return F.sum(exact_amount()).cast("double")
@@ -24,11 +26,11 @@ def same_region(enriched: DataFrame) -> DataFrame:
                            & (F.col("user_address") == F.col("item_address")))
 
 
-def young_buyers(enriched: DataFrame, lo: int = 18, hi: int = 35) -> DataFrame:
+def young_buyers(enriched: DataFrame, lo: int = 18, hi: int = 35, keep: tuple[str, ...] = ()) -> DataFrame:
     """Orders of buyers aged lo..hi (inclusive) for known items with an address."""
     return (enriched.filter(F.col("age").between(lo, hi) & F.col("item_address").isNotNull())
                     .select("partition", "offset", "item_name", "item_type", "ts", "quantity",
-                            "item_price", "amount"))
+                            "item_price", "amount", *keep))
 
 
 def amount_by_gender(local_orders: DataFrame) -> DataFrame:
@@ -131,3 +133,62 @@ def orphan_orders(orders: DataFrame, users: DataFrame, items: DataFrame) -> Data
                      F.col("_u").isNull().alias("missing_user"),
                      F.col("_i").isNull().alias("missing_item"))
              .filter(F.col("missing_user") | F.col("missing_item")))
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(F.col(ts)) / DAY_MS).cast("int"))
+
+
+def totals_by_price_period(orders: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each price period of an item with the totals of the orders placed in it.
+
+    Orders meet the few periods of their own item, are summed per period, and
+    the sums are joined back, so that periods without orders stay with zeros.
+    """
+    p = periods.select(F.col("item_name").alias("_item"), "source_offset", "valid_from", "valid_to")
+    held = ((orders["item_name"] == p["_item"]) & (orders["ts"] >= p["valid_from"])
+            & (p["valid_to"].isNull() | (orders["ts"] < p["valid_to"])))
+    sums = orders.join(p, held).groupBy(F.col("_item").alias("item_name"), "source_offset").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").cast("bigint").alias("_q"))
+    quantity = F.coalesce("_q", F.lit(0)).cast("bigint")
+    amount = quantity.cast("decimal(20,0)") * F.coalesce("price", F.lit(0.0)).cast(MONEY)
+    return periods.join(sums, ["item_name", "source_offset"], "left").select(
+        "item_name", "source_offset", "price", "previous_price", "valid_from", "valid_to",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("order_count"), quantity.alias("total_quantity"),
+        amount.cast("double").alias("amount"))
+
+
+def late_rank_changes(young: DataFrame) -> DataFrame:
+    """Items whose daily amount or rank differs once late orders are counted.
+
+    ``young`` carries ``record_ts``. An order is late when it reached the log
+    after its UTC day had ended. Both rankings come from one aggregate; an
+    item with late orders only has no amount and no rank at the day's close.
+    """
+    closes = (F.floor(F.unix_millis("ts") / DAY_MS) + 1) * DAY_MS
+    in_time = F.unix_millis("record_ts") < closes
+    t = (young.filter(F.col("item_type").isNotNull())
+              .groupBy(utc_day("ts").alias("day"), F.col("item_type").alias("type"), "item_name")
+              .agg(F.sum(F.when(in_time, exact_amount())).alias("_close"), F.sum(exact_amount()).alias("_final")))
+    # Items without an amount at the close sort last, so they shift no rank.
+    r = rank_within(rank_within(t, ["day", "type"], "_close", "item_name", "_at_close"),
+                    ["day", "type"], "_final", "item_name", "_at_last")
+    close_rank = F.when(F.col("_close").isNotNull(), F.col("_at_close")).cast("int")
+    return r.filter(~F.col("_close").eqNullSafe(F.col("_final")) | (F.col("_at_close") != F.col("_at_last"))).select(
+        "day", "type", "item_name", F.col("_close").cast("double").alias("close_amount"), close_rank.alias("close_rank"),
+        F.col("_final").cast("double").alias("final_amount"), F.col("_at_last").cast("int").alias("final_rank"))
+
+
+def daily_totals(enriched: DataFrame) -> DataFrame:
+    """Count, quantity and amount per UTC day, buyer region and item category.
+
+    Prices too large for exact sums are summed as doubles.
+    """
+    huge = F.abs("item_price") >= 1e17
+    amount = (F.coalesce(F.sum(F.when(~huge, exact_amount())).cast("double"), F.lit(0.0))
+              + F.coalesce(F.sum(F.when(huge, F.col("amount"))), F.lit(0.0)))
+    return (enriched.filter(F.col("user_address").isNotNull())
+                    .groupBy(utc_day("ts").alias("sales_date"), "user_address", F.col("item_type").alias("type"))
+                    .agg(F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("bigint").alias("sum_qty"),
+                         amount.alias("amount")))

@@ -649,3 +649,77 @@ ALL.update({
     "load_user_files": LOAD_USER_FILES_SQL,
     "route_by_key": ROUTE_BY_KEY_SQL,
 })
+
+PROFILE_RECORD_REJECTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", decode(key) AS key_text, decode(value) AS raw_value,
+         CASE WHEN json_valid(decode(value)) THEN decode(value) END AS jv
+  FROM (SELECT * FROM user_records UNION ALL SELECT * FROM product_records) WHERE value IS NOT NULL
+), kept AS (
+  SELECT 'users' AS topic, "partition", "offset" FROM ({DECODED_USERS_SQL})
+  UNION ALL SELECT 'items', "partition", "offset" FROM ({DECODED_ITEMS_SQL})
+)
+SELECT topic, "partition", "offset", key_text,
+       CASE WHEN json_type(jv) = 'OBJECT' THEN 'bad_field' ELSE 'bad_json' END AS reason, raw_value
+FROM r ANTI JOIN kept USING (topic, "partition", "offset")
+"""
+
+SALES_BY_PRICE_PERIOD_SQL = f"""
+WITH o AS ({DECODED_ORDERS_SQL}), p AS ({PRODUCT_PRICE_HISTORY_SQL})
+SELECT p.item_name, source_offset, price, previous_price, valid_from, valid_to, count(o."offset") AS order_count,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(sum(quantity * CAST(price AS DECIMAL(18, 4))), 0) AS DOUBLE) AS amount
+FROM p LEFT JOIN o ON o.item_name = p.item_name AND o.ts >= valid_from AND (valid_to IS NULL OR o.ts < valid_to)
+GROUP BY ALL
+"""
+
+LATE_ORDER_RANK_CHANGES_SQL = f"""
+WITH y AS (
+  SELECT y.*, record_ts, CAST(y.ts AS DATE) AS day, quantity_price
+  FROM (SELECT *, quantity * CAST(item_price AS DECIMAL(18, 4)) AS quantity_price FROM ({YOUNG_BUYER_ORDERS_SQL})) y
+  JOIN (SELECT "partition", "offset", record_ts FROM ({DECODED_ORDERS_SQL})) USING ("partition", "offset")
+  WHERE item_type IS NOT NULL
+), close AS (
+  SELECT day, item_type, item_name, sum(quantity_price) AS a,
+         row_number() OVER (PARTITION BY day, item_type ORDER BY sum(quantity_price) DESC, item_name) AS r
+  FROM y WHERE record_ts < day + INTERVAL 1 DAY GROUP BY day, item_type, item_name
+), final AS (
+  SELECT day, item_type, item_name, sum(quantity_price) AS a,
+         row_number() OVER (PARTITION BY day, item_type ORDER BY sum(quantity_price) DESC, item_name) AS r
+  FROM y GROUP BY day, item_type, item_name
+)
+SELECT day, item_type AS type, item_name, CAST(close.a AS DOUBLE) AS close_amount, CAST(close.r AS INTEGER) AS close_rank,
+       CAST(final.a AS DOUBLE) AS final_amount, CAST(final.r AS INTEGER) AS final_rank
+FROM final LEFT JOIN close USING (day, item_type, item_name)
+WHERE close.a IS DISTINCT FROM final.a OR close.r IS DISTINCT FROM final.r
+"""
+
+FILES_TO_SALES_REPORT_SQL = f"""
+WITH l AS (SELECT *, f[1] AS name FROM ({LANDING_PARSED_SQL}) WHERE reason IS NULL),
+o AS (
+  SELECT user_name, item_name, ts, quantity FROM ({DECODED_ORDERS_SQL})
+  UNION ALL SELECT f[1], f[2], ts, CAST(n_int AS INTEGER) FROM l WHERE kind = 'orders'
+), last AS (
+  SELECT * FROM l WHERE kind <> 'orders'
+  QUALIFY row_number() OVER (PARTITION BY kind, name ORDER BY file_name DESC, line_no DESC) = 1
+), u AS (
+  SELECT name, f[2] AS address FROM last WHERE kind = 'users'
+  UNION ALL SELECT name, address FROM ({CURRENT_USERS_SQL}) WHERE name NOT IN (SELECT name FROM last WHERE kind = 'users')
+), i AS (
+  SELECT name AS item_name, f[3] AS type, n_dec AS price FROM last WHERE kind = 'items'
+  UNION ALL SELECT item_name, type, price FROM ({CURRENT_PRODUCTS_SQL})
+  WHERE item_name NOT IN (SELECT name FROM last WHERE kind = 'items')
+)
+SELECT CAST(ts AS DATE) AS sales_date, address AS user_address, type, count(*) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS sum_qty,
+       CAST(sum(quantity * CAST(coalesce(price, 0) AS DECIMAL(18, 4))) AS DOUBLE) AS amount
+FROM o JOIN u ON o.user_name = u.name LEFT JOIN i ON o.item_name = i.item_name
+WHERE address IS NOT NULL GROUP BY ALL
+"""
+
+ALL.update({
+    "profile_record_rejects": PROFILE_RECORD_REJECTS_SQL,
+    "sales_by_price_period": SALES_BY_PRICE_PERIOD_SQL,
+    "late_order_rank_changes": LATE_ORDER_RANK_CHANGES_SQL,
+    "files_to_sales_report": FILES_TO_SALES_REPORT_SQL,
+})

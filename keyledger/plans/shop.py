@@ -74,6 +74,13 @@ def decode_product_records(spark: SparkSession, root: str) -> DataFrame:
     return decoded_items(spark, root)
 
 
+def profile_record_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """User and item records whose value cannot be decoded, with the reason."""
+    bad = [decode.profile_rejects(read_topic(spark, root, topic), spec).select(F.lit(topic).alias("topic"), "*")
+           for topic, spec in (("users", decode.USER_SPEC), ("items", decode.ITEM_SPEC))]
+    return bad[0].unionByName(bad[1])
+
+
 def user_versions(spark: SparkSession, root: str) -> DataFrame:
     """Profile versions with validity intervals."""
     return changelog.user_versions(decoded_users(spark, root))
@@ -279,9 +286,8 @@ def sales_revision_feed(spark: SparkSession, root: str) -> DataFrame:
     from keyledger.functions.text import jvm_double
     from keyledger.operators.prefix import prefix_scan
     o = orders(spark, root)
-    e = enr.enrich(o, current_users(spark, root), current_products(spark, root))
+    e = enr.enrich(o, current_users(spark, root), current_products(spark, root), keep=("record_ts",))
     local = (sales.same_region(e).filter(F.col("gender").isNotNull())
-             .join(o.select("partition", "offset", "record_ts"), ["partition", "offset"])
              .select("gender", "partition", "offset", "record_ts",
                      enr.exact_amount().alias("_exact")))
     s = prefix_scan(local, "gender", ["record_ts", "partition", "offset"], F.date_trunc("hour", "record_ts"),
@@ -290,3 +296,14 @@ def sales_revision_feed(spark: SparkSession, root: str) -> DataFrame:
     return s.select("gender", F.col("revision").cast("bigint"), "partition", "offset", "record_ts",
                     total.alias("amount"), F.col("gender").alias("key"), jvm_double(total).alias("value"),
                     F.concat(F.col("gender"), F.lit("-"), jvm_double(total)).alias("line"))
+
+
+def sales_by_price_period(spark: SparkSession, root: str) -> DataFrame:
+    """What each item sold in each of its price periods."""
+    return sales.totals_by_price_period(orders(spark, root), product_price_history(spark, root))
+
+
+def late_order_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How orders that arrive after their day's end change that day's category ranking."""
+    e = enr.enrich(orders(spark, root), current_users(spark, root), current_products(spark, root), keep=("record_ts",))
+    return sales.late_rank_changes(sales.young_buyers(e, keep=("record_ts",)))
