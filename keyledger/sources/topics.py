@@ -56,6 +56,15 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return df.select(*RECORD.fieldNames())
 
 
+def land_in_lots(records: DataFrame, path: str, max_records: int = 500) -> None:
+    """Write topic records as files of at most ``max_records`` each.
+
+    A stream that reads one file at a time then works in increments of that
+    many records, whatever the size of the table they came from.
+    """
+    records.select(*RECORD.fieldNames()).write.option("maxRecordsPerFile", max_records).parquet(path)
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per log record, dropping landed copies.
 
