@@ -87,10 +87,10 @@ def decode_json(df: DataFrame, spec: dict[str, str], value_col: str = "value") -
     The value is parsed once, by one streaming parse into a map from field
     name to VARIANT, which keeps each field's JSON type. The parse, the
     per-field probes and the result are separate projections; Catalyst
-    keeps them apart because each is costly and read many times. Keep or
-    drop rows with :func:`keep_rows` rather than a filter, which the
-    optimizer would push below these projections, copying the parse into
-    the predicate.
+    keeps them apart because each is costly and read many times. Take rows
+    with :func:`emit_rows` or :func:`keep_rows` rather than a filter, which
+    the optimizer would push below these projections, copying the parse
+    into the predicate.
     """
     txt = utf8(value_col)
     parsed = df.withColumn("_m", F.from_json(F.concat(F.lit("["), txt, F.lit("]")), "array<map<string,variant>>", _STRICT))
@@ -111,36 +111,33 @@ def decode_json(df: DataFrame, spec: dict[str, str], value_col: str = "value") -
 def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
     """Rows where ``cond`` holds, as a generator rather than a filter.
 
-    Each row yields itself zero or one times. Unlike a filter, a generator
-    is not pushed below the projections that compute ``cond``.
+    A filter on a generator's output is not pushed below the projections
+    that compute ``cond``. The outer form keeps the optimizer from adding a
+    filter of its own for rows that yield nothing.
     """
-    one = F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(True))).otherwise(
-        F.array().cast("array<boolean>"))
-    return df.select("*", F.explode(one).alias("_keep")).drop("_keep")
+    kept = F.explode_outer(F.when(cond, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", kept).where("_keep").drop("_keep")
 
 
-ORDER_SPEC = dict(zip(ORDER_FIELDS, ["string", "string", "long", "int"]))
-USER_SPEC = dict(zip(USER_FIELDS, ["string", "string", "string", "int"]))
-ITEM_SPEC = dict(zip(ITEM_FIELDS, ["string", "string", "string", "double"]))
+def emit_rows(df: DataFrame, cond: Column, *cols: Column | str) -> DataFrame:
+    """``cols`` of the rows where ``cond`` holds, all of them output of one generator.
 
+    As :func:`keep_rows`, but later filters on ``cols`` stay above the
+    projections that compute them as well.
+    """
+    row = F.struct(F.lit(True).alias("_keep"), *cols)
+    return df.select(F.inline_outer(F.when(cond, F.array(row)))).where("_keep").drop("_keep")
 
-def _envelope(df: DataFrame, dedupe: bool = False) -> DataFrame:
-    """The envelope columns, landed copies removed when ``dedupe``.
 
-    Copies of a record are identical in every column, so a ``distinct``
-    over the envelope removes them: it groups on the columns themselves,
-    with no aggregate buffers, so it stays a hash aggregate with partial
-    aggregation before its shuffle. Decoding runs after that shuffle, spread
-    over its partitions whatever the layout of the input files, and reads
-    each record once.
-    """
-    env = df.select("partition", "offset", "timestamp", "key", "value")
-    return env.distinct() if dedupe else env
+ORDER_SPEC = dict(zip(ORDER_FIELDS, ["string", "string", "long", "int"]))
+USER_SPEC = dict(zip(USER_FIELDS, ["string", "string", "string", "int"]))
+ITEM_SPEC = dict(zip(ITEM_FIELDS, ["string", "string", "string", "double"]))
 
 
 def decode_orders_with_reason(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every order record with its decoded fields and reject reason."""
-    d = decode_json(_envelope(records, dedupe), ORDER_SPEC)
+    envelope = records.select("partition", "offset", "timestamp", "key", "value")
+    d = decode_json(envelope.distinct() if dedupe else envelope, ORDER_SPEC)
     return d.select(
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("key_text"), utf8("value").alias("raw_value"), "_reason",
@@ -149,22 +146,31 @@ def decode_orders_with_reason(records: DataFrame, dedupe: bool = True) -> DataFr
         F.col("_f_quantity").alias("quantity"))
 
 
+def _taken(records: DataFrame, spec: dict[str, str], cond: Column, *cols: Column | str, dedupe: bool = True) -> DataFrame:
+    """``cols`` of the decoded records where ``cond`` holds, copies removed when ``dedupe``.
+
+    Records are decoded where they are read. Copies of a record are equal in
+    every column, so a ``distinct`` over the typed columns removes them: it
+    shuffles no raw value, and stays a hash aggregate with partial aggregation.
+    """
+    rows = emit_rows(decode_json(records, spec), cond, *cols)
+    return rows.distinct() if dedupe else rows
+
+
 def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed orders, one per accepted record (copies of a record count once)."""
-    d = decode_json(_envelope(records, dedupe), ORDER_SPEC)
-    return keep_rows(d, F.col("_reason").isNull()).select(
+    return _taken(
+        records, ORDER_SPEC, F.col("_reason").isNull(),
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         F.col("_f_userName").alias("user_name"), F.col("_f_itemName").alias("item_name"),
         F.timestamp_millis(F.col("_f_transactionDate")).alias("ts"),
-        F.col("_f_quantity").alias("quantity"))
+        F.col("_f_quantity").alias("quantity"), dedupe=dedupe)
 
 
 def order_rejects(records: DataFrame) -> DataFrame:
     """Order records that cannot be decoded, with the first reason that applies."""
-    d = decode_json(_envelope(records, True), ORDER_SPEC)
-    return keep_rows(d, F.col("_reason").isNotNull()).select(
-        "partition", "offset", utf8("key").alias("key_text"), F.col("_reason").alias("reason"),
-        utf8("value").alias("raw_value"))
+    return _taken(records, ORDER_SPEC, F.col("_reason").isNotNull(), "partition", "offset",
+                  utf8("key").alias("key_text"), F.col("_reason").alias("reason"), utf8("value").alias("raw_value"))
 
 
 def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -173,35 +179,33 @@ def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
     A tombstone is kept as ``deleted = true`` with null fields; undecodable
     values are left out (see :func:`profile_rejects`).
     """
-    d = decode_json(_envelope(records, dedupe), USER_SPEC)
     deleted = F.col("value").isNull()
-    return keep_rows(d, deleted | F.col("_reason").isNull()).select(
+    return _taken(
+        records, USER_SPEC, deleted | F.col("_reason").isNull(),
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("name_key"),
         F.when(~deleted, F.col("_f_name")).alias("name"),
         F.when(~deleted, F.col("_f_address")).alias("address"),
         F.when(~deleted, F.col("_f_gender")).alias("gender"),
         F.when(~deleted, F.col("_f_age")).cast("int").alias("age"),
-        deleted.alias("deleted"))
+        deleted.alias("deleted"), dedupe=dedupe)
 
 
 def decode_items(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Listing versions and delistings, one per kept items record."""
-    d = decode_json(_envelope(records, dedupe), ITEM_SPEC)
     deleted = F.col("value").isNull()
-    return keep_rows(d, deleted | F.col("_reason").isNull()).select(
+    return _taken(
+        records, ITEM_SPEC, deleted | F.col("_reason").isNull(),
         "partition", "offset", F.col("timestamp").alias("record_ts"),
         utf8("key").alias("item_key"),
         F.when(~deleted, F.col("_f_itemName")).alias("item_name"),
         F.when(~deleted, F.col("_f_address")).alias("address"),
         F.when(~deleted, F.col("_f_type")).alias("type"),
         F.when(~deleted, F.col("_f_price")).cast("double").alias("price"),
-        deleted.alias("deleted"))
+        deleted.alias("deleted"), dedupe=dedupe)
 
 
 def profile_rejects(records: DataFrame, spec: dict[str, str]) -> DataFrame:
     """Non-tombstone records of a profile topic that cannot be decoded."""
-    d = decode_json(_envelope(records, True), spec)
-    return keep_rows(d, F.col("value").isNotNull() & F.col("_reason").isNotNull()).select(
-        "partition", "offset", utf8("key").alias("key_text"),
-        F.col("_reason").alias("reason"), utf8("value").alias("raw_value"))
+    return _taken(records, spec, F.col("value").isNotNull() & F.col("_reason").isNotNull(), "partition", "offset",
+                  utf8("key").alias("key_text"), F.col("_reason").alias("reason"), utf8("value").alias("raw_value"))

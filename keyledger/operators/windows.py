@@ -7,36 +7,21 @@ an order in 4 windows of 1 day every 6 h) are formed by exploding each row
 into the window starts that hold it, then aggregating.
 
 Long sliding windows (1 h every 5 s: 720 windows per order) are formed from
-panes: rows are first aggregated into hop-sized panes per key, and each
-window is a range of consecutive panes. Instead of copying every pane into
-its 720 windows and re-aggregating (720x the rows through a shuffle), the
-panes are grouped by key and time block (one window long) and a vectorised
-step computes every window starting in the block with prefix sums: the
-work is linear in the panes plus the windows produced. A group holds at
-most two blocks of panes (720 + 720 for 1 h / 5 s) whatever the data
-volume, because a pane is copied to the previous block only when a window
-starting there still reaches it; even the hottest item stays bounded.
+panes: rows are first aggregated into hop-sized panes per key. A pane enters
+the windows at one start and leaves them at a later one, so running sums over
+these events give spans of window starts with equal totals, and a span is
+copied into its windows only at the very end. The running sums are taken per
+block of window starts (a sixth of a window long), which spreads a hot key
+over many tasks and bounds each one's group whatever the data volume.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyledger.operators.enrich import MONEY_SCALE, exact_amount
 
-from keyledger._workers import ship_by_value
-
-ship_by_value(__name__)
-
-DAY_MS = 86_400_000
-
-
 def _ms(c) -> Column:
     return F.unix_millis(F.col(c) if isinstance(c, str) else c)
 
@@ -60,181 +45,77 @@ def hopping_starts(ts, size_ms: int, hop_ms: int) -> Column:
     return F.sequence(last - F.lit(size_ms - hop_ms), last, F.lit(hop_ms).cast("bigint"))
 
 
-_SLIDING_VALUES = ["units", "qty", "orders"]
-_SLIDING_LAST = ["last_us", "last_qty", "last_partition", "last_offset", "price"]
-
-
-def _run_ids(table: pa.Table, cols: list[str]) -> np.ndarray:
-    """Ids of the runs of equal ``cols`` values in a sorted table (nulls equal)."""
-    n = table.num_rows
-    change = np.zeros(n, dtype=bool)
-    if n:
-        change[0] = True
-    for c in cols:
-        col = table.column(c)
-        a, b = col.slice(1), col.slice(0, max(n - 1, 0))
-        a_null, b_null = pc.is_null(a), pc.is_null(b)
-        differs = pc.or_(pc.fill_null(pc.not_equal(a, b), False), pc.xor(a_null, b_null))
-        change[1:] |= np.asarray(differs.to_numpy(zero_copy_only=False), dtype=bool)
-    return np.cumsum(change) - 1
+def _block_ms(size_ms: int, hop_ms: int) -> int:
+    """Length of a block of window starts: a sixth of a window, in whole hops."""
+    return max(size_ms // hop_ms // 6, 1) * hop_ms
 
 
-def _sliding_windows(table: pa.Table, keys: list[str], size: int, hop: int, block: int) -> pa.Table:
-    """All sliding windows of the (key, block) groups in ``table``.
+def _spans(panes: DataFrame, group: list[str], rest: list[str], size_ms: int, hop_ms: int) -> DataFrame:
+    """Spans of window starts, ``_from`` to ``_to``, over which a key's panes in the window are the same.
 
-    ``table`` holds whole groups, sorted by (key, block, pane); panes are
-    epoch-ms starts, multiples of ``hop``. Each group yields one row per
-    window start inside its block that has at least one pane. Work is
-    vectorised over all groups at once: windows come from the union of the
-    runs of starts each pane reaches, and each window's sums are prefix-sum
-    differences between two binary searches. Key columns are gathered with
-    Arrow's ``take``, so no Python object is made per output row.
+    The result is laid out by ``group`` and ``_block``.
     """
-    gid = _run_ids(table, keys + ["_block"]).astype(np.int64)
-
-    def num(c):
-        return np.asarray(table.column(c).to_numpy(zero_copy_only=False))
-
-    p = num("pane").astype(np.int64)
-    blk = num("_block").astype(np.int64)
-    b0 = blk * block
-    lo = np.maximum(p - size + hop, b0)
-    hi = np.minimum(p, b0 + block - hop)
-    ok = lo <= hi
-    g_ok, lo_ok, hi_ok = gid[ok], lo[ok], hi[ok]
-    new_run = np.ones(len(lo_ok), dtype=bool)
-    new_run[1:] = (g_ok[1:] != g_ok[:-1]) | (lo_ok[1:] > hi_ok[:-1] + hop)
-    starts = np.flatnonzero(new_run)
-    run_lo, run_g = lo_ok[starts], g_ok[starts]
-    run_hi = np.maximum.reduceat(hi_ok, starts) if len(starts) else hi_ok[:0]
-    counts = (run_hi - run_lo) // hop + 1
-    total = int(counts.sum())
-    first = np.repeat(np.cumsum(counts) - counts, counts)
-    w = np.repeat(run_lo, counts) + (np.arange(total, dtype=np.int64) - first) * hop
-    wg = np.repeat(run_g, counts)
-    # Binary searches within a group: key each pane and window bound by
-    # (group, offset from the group's block start minus one window).
-    shift = np.int64(1) << 40
-    base = b0 - size
-    comp_p = gid * shift + (p - base)
-    g_first = np.searchsorted(gid, wg, side="left")
-    w_base = base[g_first]
-    i0 = np.searchsorted(comp_p, wg * shift + (w - w_base), side="left")
-    i1 = np.searchsorted(comp_p, wg * shift + (w + size - w_base), side="left")
-    take0 = pa.array(i0)
-    cols = {k: table.column(k).take(take0) for k in keys}
-    cols["_block"] = pa.array(blk[i0], pa.int64())
-    cols["window_ms"] = pa.array(w, pa.int64())
-    for c in _SLIDING_VALUES:
-        cs = np.concatenate([[0], np.cumsum(num(c).astype(np.int64))])
-        cols[c] = pa.array(cs[i1] - cs[i0], pa.int64())
-    last = pa.array(i1 - 1)
-    for c in _SLIDING_LAST:
-        cols[c] = table.column(c).take(last)
-    return pa.table(cols)
-
-
-def _sliding_partition(batches, keys: list[str], size: int, hop: int, block: int, schema: pa.Schema):
-    """Stream one task's sorted panes through :func:`_sliding_windows`.
-
-    A (key, block) group may straddle two input batches, so the last group
-    of each batch waits for the next; memory stays within one batch plus
-    one group (at most two blocks of panes).
-    """
-    carry = None
-    cols = keys + ["_block"]
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if carry is not None and carry.num_rows:
-            table = pa.concat_tables([carry, table])
-        if table.num_rows == 0:
-            continue
-        table = table.combine_chunks()
-        gid = _run_ids(table, cols)
-        cut = int(np.searchsorted(gid, gid[-1], side="left"))
-        carry = table.slice(cut)
-        if cut:
-            yield from _sliding_windows(table.slice(0, cut), keys, size, hop, block).cast(schema).to_batches()
-    if carry is not None and carry.num_rows:
-        yield from _sliding_windows(carry, keys, size, hop, block).cast(schema).to_batches()
+    block, hop = _block_ms(size_ms, hop_ms), F.lit(hop_ms).cast("bigint")
+    earliest = F.col("pane") - F.lit(size_ms - hop_ms)
+    reached = F.sequence(F.floor(earliest / F.lit(block)), F.floor(F.col("pane") / F.lit(block)))
+    # Later steps multiply the rows, so adaptive execution must not merge
+    # these small partitions: an explicit count keeps the work spread out.
+    n = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panes = panes.withColumn("_block", F.explode(reached)).repartition(n, *group, "_block")
+    start, leaves = F.col("_block") * F.lit(block), F.col("pane") + hop
+    enter = F.struct(F.greatest(earliest, start).alias("_from"), "units", "qty", "orders", "last")
+    leave = F.struct(leaves.alias("_from"), (-F.col("units")).alias("units"), (-F.col("qty")).alias("qty"),
+                     (-F.col("orders")).alias("orders"), F.lit(None).cast(panes.schema["last"].dataType).alias("last"))
+    events = panes.select(*group, "_block", *rest, F.inline(
+        F.when(leaves < start + F.lit(block), F.array(enter, leave)).otherwise(F.array(enter))))
+    key = [*group, "_block", *rest]
+    events = events.groupBy(*key, "_from").agg(*(F.sum(c).alias(c) for c in ("units", "qty", "orders")), F.max("last").alias("last"))
+    in_order = Window.partitionBy(*key).orderBy("_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The pane that entered last leaves last, so the latest order so far is in every window that has one.
+    return events.select(
+        *key, "_from", (F.coalesce(F.lead("_from").over(in_order), start + F.lit(block)) - hop).alias("_to"),
+        *(F.sum(c).over(so_far).alias(c) for c in ("units", "qty", "orders")), F.max("last").over(so_far).alias("last")) \
+        .where("orders > 0")
 
 
 def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
-                  method: str = "auto", partition_by: list[str] | None = None) -> DataFrame:
+                  method: str = "auto", group: list[str] | None = None) -> DataFrame:
     """Per key and sliding window: exact amount, quantity, count and latest order.
 
     ``orders`` has ``keys`` and ts, quantity, item_price, partition, offset.
-    Returns ``keys``, window_ms, units (amount x 10^MONEY_SCALE, exact),
+    Returns ``keys``, _block, window_ms, units (amount x 10^MONEY_SCALE, exact),
     qty, orders, last_us (latest order's ts in microseconds), last_qty,
     last_partition, last_offset and price (the latest order's unit price).
     The latest order is the one with the greatest (ts, partition, offset).
 
     ``method`` is 'explode' (copy each row into its windows, then
-    aggregate), 'panes' (prefix sums over panes) or 'auto' (panes when a
-    row falls in more than 16 windows).
+    aggregate), 'panes' (running sums over panes) or 'auto' (panes when a
+    row falls in more than 16 windows). ``group`` names the keys that a later
+    step groups windows by: with panes, a step over ``group``, _block and
+    window_ms then needs no further shuffle.
     """
     if size_ms % hop_ms:
         raise ValueError("window size must be a multiple of the hop")
-    per_row = size_ms // hop_ms
     if method == "auto":
-        method = "panes" if per_row > 16 else "explode"
-    scale = 10 ** MONEY_SCALE
+        method = "panes" if size_ms // hop_ms > 16 else "explode"
+    group = group or keys
     # Structs compare field by field, so the greatest is the latest order
     # whatever the size of its time, partition and offset.
     last = F.max(F.struct(F.unix_micros("ts").alias("us"), F.col("partition").alias("p"), F.col("offset").alias("o"),
                           F.col("quantity").alias("q"), F.col("item_price").alias("price")))
-    aggs = [F.sum(exact_amount()).alias("_exact"), F.sum("quantity").cast("bigint").alias("qty"),
-            F.count(F.lit(1)).alias("orders")] + [last.alias("_l")]
-
-    def finish(df):
-        return df.select(*keys, "window_ms", (F.col("_exact") * F.lit(scale)).cast("bigint").alias("units"),
-                         "qty", "orders", F.col("_l.us").alias("last_us"), F.col("_l.q").alias("last_qty"),
-                         F.col("_l.p").alias("last_partition"), F.col("_l.o").alias("last_offset"),
-                         F.col("_l.price").alias("price"))
-
+    units = (F.sum(exact_amount()) * F.lit(10 ** MONEY_SCALE)).cast("bigint")
+    totals = [units.alias("units"), F.sum("quantity").cast("bigint").alias("qty"), F.count(F.lit(1)).alias("orders"),
+              last.alias("last")]
     if method == "explode":
-        ex = orders.withColumn("window_ms", F.explode(hopping_starts("ts", size_ms, hop_ms)))
-        out = finish(ex.groupBy(*keys, "window_ms").agg(*aggs))
-        block_of = F.floor(F.col("window_ms") / F.lit(_block_ms(size_ms, hop_ms))).cast("bigint")
-        return out.select(*keys, block_of.alias("_block"), *[c for c in out.columns if c not in keys])
-
-    panes = (orders.withColumn("pane", tumbling_start("ts", hop_ms))
-                   .groupBy(*keys, "pane").agg(*aggs))
-    panes = finish(panes.withColumnRenamed("pane", "window_ms")).withColumnRenamed("window_ms", "pane")
-    block = _block_ms(size_ms, hop_ms)
-    home = F.floor(F.col("pane") / F.lit(block)).cast("bigint")
-    reach = F.floor((F.col("pane") - F.lit(size_ms - hop_ms)) / F.lit(block)).cast("bigint")
-    # A pane goes to its own block and, when a window starting in the
-    # previous block still reaches it, to that block too.
-    blocks = F.when(reach < home, F.array(home, reach)).otherwise(F.array(home))
-    panes = (panes.withColumn("_block", F.explode(blocks))
-                  .withColumn("orders", F.col("orders").cast("bigint")))
-    key_fields = {f.name: f.dataType for f in orders.schema.fields if f.name in keys}
-    out_schema = T.StructType(
-        [T.StructField(k, key_fields[k]) for k in keys]
-        + [T.StructField("_block", T.LongType()), T.StructField("window_ms", T.LongType()),
-           T.StructField("units", T.LongType()), T.StructField("qty", T.LongType()),
-           T.StructField("orders", T.LongType()), T.StructField("last_us", T.LongType()),
-           T.StructField("last_qty", T.IntegerType()), T.StructField("last_partition", T.IntegerType()),
-           T.StructField("last_offset", T.LongType()), T.StructField("price", T.DoubleType())])
-
-    arrow_schema = to_arrow_schema(out_schema)
-
-    def fn(batches):
-        yield from _sliding_partition(batches, keys, size_ms, hop_ms, block, arrow_schema)
-
-    # The step's output is up to size/hop times its input, so adaptive
-    # execution must not merge its (small) input partitions into a few
-    # tasks: an explicit partition count keeps the work spread out.
-    # ``partition_by`` names the columns the result is laid out by; with
-    # the block it can serve a later per-window step without a shuffle.
-    n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lay = (partition_by or keys) + ["_block"]
-    return (panes.repartition(n, *lay)
-                 .sortWithinPartitions(*keys, "_block", "pane")
-                 .mapInArrow(fn, out_schema))
-
-
-def _block_ms(size_ms: int, hop_ms: int) -> int:
-    """Length of the time blocks panes are grouped in: one window, in hops."""
-    return max(size_ms, hop_ms) // hop_ms * hop_ms
+        copies = orders.withColumn("window_ms", F.explode(hopping_starts("ts", size_ms, hop_ms)))
+        out = copies.groupBy(*keys, "window_ms").agg(*totals).withColumn(
+            "_block", F.floor(F.col("window_ms") / F.lit(_block_ms(size_ms, hop_ms))))
+        starts = F.col("window_ms")
+    else:
+        panes = orders.withColumn("pane", tumbling_start("ts", hop_ms)).groupBy(*keys, "pane").agg(*totals)
+        out = _spans(panes, group, [k for k in keys if k not in group], size_ms, hop_ms)
+        starts = F.explode(F.sequence("_from", "_to", F.lit(hop_ms).cast("bigint"))).alias("window_ms")
+    return out.select(*keys, "_block", "units", "qty", "orders", F.col("last.us").alias("last_us"),
+                      F.col("last.q").alias("last_qty"), F.col("last.p").alias("last_partition"),
+                      F.col("last.o").alias("last_offset"), F.col("last.price").alias("price"), starts)

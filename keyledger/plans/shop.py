@@ -176,10 +176,11 @@ def _ranking(spark: SparkSession, root: str, size_ms: int, hop_ms: int, method:
     from keyledger.operators.windows import sliding_sales, window_bounds
     young = (young_buyer_orders(spark, root).filter(F.col("item_type").isNotNull())
              .withColumnRenamed("item_type", "type"))
-    w = sliding_sales(young, ["type", "item_name"], size_ms, hop_ms, method)
-    # Ranking groups are (window, category): the rank's sort spills, so a
-    # category with many items in one window costs time, not memory.
-    ranked = sales.rank_within(w, ["window_ms", "type"], "units", "item_name")
+    w = sliding_sales(young, ["type", "item_name"], size_ms, hop_ms, method, group=["type"])
+    # Ranking groups are (category, window): the rank's sort spills, so a
+    # category with many items in one window costs time, not memory. A window
+    # lies in one block, which is named so that the rows stay where they are.
+    ranked = sales.rank_within(w, ["type", "_block", "window_ms"], "units", "item_name")
     return ranked.select(*window_bounds(F.col("window_ms"), size_ms), "type", "item_name",
                          F.timestamp_micros("last_us").alias("last_ts"),
                          F.col("last_qty").alias("last_quantity"),
