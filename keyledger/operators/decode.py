@@ -27,7 +27,7 @@ _MAX_MILLIS = 9_223_372_036_854_775
 
 
 def _probe(values: Column, spec: dict[str, str]) -> Column:
-    """JSON types and raw readings of each field of a value parsed as a list of maps.
+    """JSON type and reading of each field of a value parsed as a list of maps.
 
     A field's type is null when the field is absent and 'VOID' for a JSON
     null. ``obj`` holds when the text is one JSON object with distinct keys;
@@ -40,39 +40,35 @@ def _probe(values: Column, spec: dict[str, str]) -> Column:
              (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in spec]))) > 0).alias("extra")]
     for name, kind in spec.items():
         v = m[name]
-        parts.append(F.schema_of_variant(v).alias(f"t_{name}"))
-        if kind in ("string", "int", "long"):
-            parts.append(F.try_variant_get(v, "$", "string").alias(f"s_{name}"))
-        if kind in ("int", "long"):
-            parts.append(F.try_variant_get(v, "$", "bigint").alias(f"n_{name}"))
+        t = F.schema_of_variant(v)
+        parts.append(t.alias(f"t_{name}"))
         if kind == "double":
-            parts.append(F.try_variant_get(v, "$", "double").alias(f"d_{name}"))
+            parts.append(F.try_variant_get(v, "$", "double").alias(f"v_{name}"))
+            continue
+        text = F.try_variant_get(v, "$", "string")
+        if kind != "string":  # read here once, as the checks below use it many times
+            text = F.when(t == "STRING", F.when(text.rlike(_DIGITS), text.try_cast("bigint"))).when(
+                t.isin(_INT_TYPES), F.try_variant_get(v, "$", "bigint"))
+        parts.append(text.alias(f"v_{name}"))
     return F.struct(*parts)
 
 
 def _field(p: Column, name: str, kind: str) -> tuple[Column, Column]:
     """(value, ok) of one field from its probe."""
-    t = p[f"t_{name}"]
+    t, v = p[f"t_{name}"], p[f"v_{name}"]
     absent = t.isNull() | (t == "VOID")
     if kind == "string":
-        return F.when(t == "STRING", p[f"s_{name}"]), absent | (t == "STRING")
+        return F.when(t == "STRING", v), absent | (t == "STRING")
     if kind in ("int", "long"):
-        txt = p[f"s_{name}"]
-        from_txt = F.when(txt.rlike(_DIGITS), txt.try_cast("bigint"))
-        num = F.when(t.isin(_INT_TYPES), p[f"n_{name}"]).when(t == "STRING", from_txt)
-        in_range = num.isNotNull()
-        if kind == "int":
-            in_range = in_range & num.between(_INT_MIN, _INT_MAX)
-        else:
-            # Epoch milliseconds must fit a timestamp (microseconds in a long).
-            in_range = in_range & num.between(-_MAX_MILLIS, _MAX_MILLIS)
-        val = F.when(absent, F.lit(0)).when(in_range, num).try_cast("int" if kind == "int" else "bigint")
+        # Epoch milliseconds must fit a timestamp (microseconds in a long).
+        low, high = (_INT_MIN, _INT_MAX) if kind == "int" else (-_MAX_MILLIS, _MAX_MILLIS)
+        in_range = F.coalesce(v.between(low, high), F.lit(False))
+        val = F.when(absent, F.lit(0)).when(in_range, v).try_cast("int" if kind == "int" else "bigint")
         return val, absent | in_range
     if kind == "double":
         is_num = t.isin(_INT_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
-        is_num = is_num & (F.abs(p[f"d_{name}"]) < _MAX_PRICE)
-        val = F.when(absent, F.lit(0.0)).otherwise(F.when(is_num, p[f"d_{name}"]))
-        return val, absent | is_num
+        is_num = is_num & (F.abs(v) < _MAX_PRICE)
+        return F.when(absent, F.lit(0.0)).when(is_num, v), absent | is_num
     raise ValueError(kind)
 
 
