@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEEDS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))  # places of a window of 8 words that must agree
+# Places of a window that must agree. Wherever the changed words of a passage stand, one of these fits between them.
+SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 LEAST = 8             # words of the shortest item that is searched for
 SPAN, SHARE = 13, 0.8  # a passage: this many words, and the share of them that must agree
 BROADCAST_ROWS = 1_000_000  # largest lookup side sent to all executors, about 50 MB

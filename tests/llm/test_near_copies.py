@@ -1,5 +1,6 @@
 """Near copies, repeated lines and benchmark passages, on small rows built here."""
 
+import itertools
 import random
 
 import pytest
@@ -90,3 +91,15 @@ def test_passages_with_changed_words_are_found(spark, change):
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
     got = {r["doc_id"]: r["leaked_items"] for r in mark_leaks(spark.createDataFrame(rows, DOCS), items).collect()}
     assert got == {1: [7], 2: [], 3: [], 4: [], 5: [7]}
+
+
+def test_passages_are_found_wherever_the_changed_words_stand(spark):
+    items, rows = [], []
+    for size, changes in ((8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2)):
+        item = prose(100 + size, size)
+        items.append((size, " ".join(item)))
+        for places in itertools.combinations(range(size), changes):
+            copy = ["other" if i in places else w for i, w in enumerate(item)]
+            rows.append((size * 1000 + len(rows), " ".join(["before", *copy, "after"])))
+    found = mark_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(found) == len(rows) and [r["doc_id"] for r in found if r["leaked_items"] != [r["doc_id"] // 1000]] == []
