@@ -7,27 +7,43 @@ at a place in a document, and only there are the words compared one by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Places of a window that must agree. Wherever the changed words of a passage stand, one of these fits between them.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
-LEAST = 8             # words of the shortest item that is searched for
+LEAST = 8             # words of the shortest item that may have changed words
 SPAN, SHARE = 13, 0.8  # a passage: this many words, and the share of them that must agree
 BROADCAST_ROWS = 1_000_000  # largest lookup side sent to all executors, about 50 MB
 
 
+# Punctuation and spaces beyond ASCII, or a character of a script that puts no spaces between words.
+UNSPACED = (r"[[\p{P}\p{Z}]&&[^\x00-\x7F]]"
+            r"|([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])")
+
+
 def _words(text: str) -> Column:
-    """The lower-cased words, split at white space and ASCII punctuation; the ends may hold an empty one."""
-    return F.split(F.lower(F.col(text)), r"[\s\p{Punct}]+")
+    """The lower-cased words, split at white space and punctuation; the ends may hold an empty one.
+
+    In scripts without spaces every character is a word.
+    """
+    lower = F.lower(F.col(text))
+    spaced = F.when(F.octet_length(lower) > F.length(lower), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower)
+    return F.split(spaced, r"[\s\p{Punct}]+")
+
+
+def _hash(places: Sequence[int], at: Column) -> Column:
+    """Hash of the words at ``places`` of the window that begins at ``at``."""
+    return F.xxhash64(F.lit(sum(1 << p for p in places)), *(F.get("words", at + p) for p in places))
 
 
-def _seeds(rows: DataFrame, *keys: str) -> DataFrame:
+def _seeds(rows: DataFrame, seeds: Sequence[Sequence[int]], *keys: str) -> DataFrame:
     """``keys``, place and hash of every window of ``words`` under every seed."""
     # The outer form keeps the optimizer from splitting every text again to test for empty lists.
     placed = rows.select(*keys, "words", F.posexplode_outer("words").alias("at", "word"))
-    hashed = F.array(*(F.struct("at", F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + place) for place in seed)).alias("seed"))
-                       for k, seed in enumerate(SEEDS)))
+    hashed = F.array(*(F.struct("at", _hash(seed, F.col("at")).alias("seed")) for seed in seeds))
     return placed.select(*keys, F.inline(hashed))
 
 
@@ -40,14 +56,19 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(id, item) for every document of ``docs(id, text)`` that holds a passage of ``items(item, text)``.
 
     A passage is a stretch of 13 words, or the whole of a shorter item, of
-    which 80 % stand at the same place in the document. Items of fewer than 8
-    words are too common as phrases to tell a leak, and are left out.
+    which 80 % stand at the same place in the document. Of items of fewer than
+    8 words all must: one other word makes them another phrase.
     """
     items = items.where("item is not null and text is not null") \
-        .select("item", F.filter(_words("text"), lambda w: w != "").alias("words")).where(F.size("words") >= LEAST)
-    wanted = _seeds(items, "item").withColumnRenamed("at", "from").distinct()
+        .select("item", F.filter(_words("text"), lambda w: w != "").alias("words")).where(F.size("words") > 0)
+    short = items.where(F.size("words") < LEAST)
+    sizes = [r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect()]  # at most 7 numbers
+    whole = F.coalesce(*(F.when(F.size("words") == n, _hash(range(n), F.lit(0))) for n in range(1, LEAST)))
+    wanted = _seeds(items.where(F.size("words") >= LEAST), SEEDS, "item").withColumnRenamed("at", "from") \
+        .unionByName(short.select("item", F.lit(0).alias("from"), whole.alias("seed"))).distinct()
     texts = docs.where("id is not null and text is not null").select("id", "text")
-    found = _seeds(texts.select("id", _words("text").alias("words")), "id")
+    seeds = dict.fromkeys([*SEEDS, *(tuple(range(n)) for n in sorted(sizes))])
+    found = _seeds(texts.select("id", _words("text").alias("words")), list(seeds), "id")
     hits = found.join(_small(wanted), "seed").select("id", "item", (F.col("at") - F.col("from")).alias("start")).distinct()
     hits = hits.checkpoint()
     # Only documents with hits are read again.
@@ -55,7 +76,7 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     size = F.least(F.size("item_words"), F.lit(SPAN))
     same = F.transform("item_words", lambda w, j: F.when(F.when(F.col("start") + j >= 0, F.get("words", F.col("start") + j)) == w, 1).otherwise(0))
     passage = F.exists(F.sequence(F.lit(1), F.size("same") - size + 1), lambda i: F.aggregate(
-        F.slice("same", i, size), F.lit(0), lambda t, x: t + x) >= F.ceil(size * F.lit(SHARE)))
+        F.slice("same", i, size), F.lit(0), lambda t, x: t + x) >= F.when(size < LEAST, size).otherwise(F.ceil(size * F.lit(SHARE))))
     return hits.join(near, "id").join(_small(items.withColumnRenamed("words", "item_words")), "item").select("id", "item", same.alias("same"), "item_words") \
         .where(passage).select("id", "item").distinct()
 

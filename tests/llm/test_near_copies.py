@@ -103,3 +103,12 @@ def test_passages_are_found_wherever_the_changed_words_stand(spark):
             rows.append((size * 1000 + len(rows), " ".join(["before", *copy, "after"])))
     found = mark_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len(found) == len(rows) and [r["doc_id"] for r in found if r["leaked_items"] != [r["doc_id"] // 1000]] == []
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up benchmark questions.
+    items = [(1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "水在标准大气压下的沸点是多少摄氏度"), (4, "日本で一番高い山は何ですか。"), (5, "?!"), (6, "Name it")]
+    rows = [(1, "so, what is the capital of france"), (2, "What is the capital of Spain?"), (3, "问：法国的首都是哪里?答"), (4, "请问水在标准大气压下的沸点是几少摄氏度呢"),
+            (5, "「日本で一番高い山は何ですか」"), (6, "法国的人口是多少"), (7, "name"), (8, "name it"), (9, "?!")]
+    found = mark_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["leaked_items"] for r in found} == {1: [1], 2: [], 3: [2], 4: [3], 5: [4], 6: [], 7: [], 8: [6], 9: []}
