@@ -7,8 +7,8 @@ same document, so no step needs a shuffle. Suffixes with one name form an
 interval of the suffix array whose longest common prefix is at least the run
 that the name stands for.
 
-A run counts when it has ``min_words`` words, told by the spaces in its lines, and each suffix is named at the
-fewest lines that reach them. These intervals suffice: a maximal repeated run
+A run counts when it has ``min_words`` words, parted by any white space, and
+each suffix is named at the fewest lines that reach them. These intervals suffice: a maximal repeated run
 is the union of the shortest counting runs in it, and each of those repeats as
 well. The first copy by document id and line stays; later copies are deleted.
 """
@@ -32,9 +32,8 @@ def _doubled(values: str, half: int, join: Callable[[Column, Column], Column]) -
 def _named_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """(id, first, last, name) of the shortest counting run from every line that has one."""
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("at"), F.xxhash64(x).alias("name"),
-        (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"), (F.trim(x) == "").alias("blank")))
-    rows = texts.where("id is not null").select("id", F.filter(lines, lambda x: ~x.blank).alias("l"))
+        i.alias("at"), F.xxhash64(x).alias("name"), F.size(F.filter(F.split(x, r"\s+"), lambda w: w != "")).alias("words")))
+    rows = texts.where("id is not null").select("id", F.filter(lines, lambda x: x.words > 0).alias("l"))
     # Names and word counts of 2**k lines from each line on, as long as they all exist.
     levels = max(1, min_words.bit_length())
     rows = rows.select("id", F.col("l.at").alias("at"), F.col("l.name").alias("n0"), F.col("l.words").alias("w0"))

@@ -83,6 +83,14 @@ def test_a_line_repeated_within_one_document_keeps_one_run(spark):
     assert got["text"] == "\n".join([line] * 2)
 
 
+def test_words_are_counted_and_not_the_spaces_between_them(spark):
+    padded, indented = "total" + " " * 49 + "12", "\n".join(" " * 16 + x for x in ("a = 1", "b = 2", "return a"))
+    tabbed = "\t".join(prose(8, 60))
+    rows = [(i, "\n".join([f"text {i}", block])) for i, block in enumerate((padded, padded, indented, indented, tabbed, tabbed))]
+    got = {r["doc_id"]: r["lines_removed"] for r in drop_repeated_runs(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 @pytest.mark.parametrize("change", [None, 5, 7])
 def test_passages_with_changed_words_are_found(spark, change):
     item = prose(11, 30)
