@@ -1,12 +1,11 @@
-"""Main text of web pages, through wrappers inferred from pages of one host.
-
-A page is a stream of tags and text slots. Pages of one host come from one
-template, so their streams are aligned one after the other: repeats fold into
-``( )+`` groups, what only some pages have becomes an optional ``( )?``, and what
-differs in text becomes a slot. The result is a union-free regular expression,
-the host's wrapper. A slot whose text is the same on every page is part of the
-template: a notice or a label. The wrapper tells for every slot whether it
-holds article text; marks that the page's author left, such as ``nav`` or a
+"""Main text of web pages, without what the template of their host repeats.
+
+A page is a stream of text blocks, each at a place in the tree of elements.
+Neighbours at one place form a group: the items of a menu, or the paragraphs of
+a story. A text belongs to the host's template if it stands at its place on
+most of the pages that have this place; these counts come from all pages. A
+group goes if all its texts are of the template, so a story that ends like the
+others keeps its end. Marks that the page's author left, such as ``nav`` or a
 class ``sidebar``, decide as well.
 """
 
@@ -15,19 +14,19 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger._workers import ship_by_value
+from keyledger.llm.tables import saved
 
 ship_by_value(__name__)
 
-SAMPLE_PAGES = 12       # pages per host that a wrapper is inferred from
-SAMPLE_CHARS = 200_000  # longer pages are not used to infer wrappers, but are extracted whole
-BROADCAST_ROWS = 50_000  # wrappers sent to all executors; more are joined by host
+LEAST_PAGES = 3           # different pages that must share a text of the template
+BROADCAST_ROWS = 500_000  # lookup rows sent to all executors; more are joined by key
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -99,77 +98,42 @@ def _clean(text: str) -> str:
     return " ".join(re.split(f"[{SPACE}]+", html.unescape(text).strip(SPACE)))
 
 
-def _folded(places: list[str]) -> list[str]:
-    """The stream with repeats of up to eight slots in a row written once, as ``( )+``."""
-    for size in range(1, 9):
-        out, i = [], 0
-        while i < len(places):
-            unit, n = places[i:i + size], 1
-            while places[i + n * size:i + (n + 1) * size] == unit:
-                n += 1
-            if n > 1 and len(unit) == size:
-                out.append("(" + " ".join(unit) + ")+" if not (size == 1 and unit[0].endswith(")+")) else unit[0])
-                i += n * size
-            else:
-                out.append(places[i])
-                i += 1
-        places = out
-    return places
-
-
-def _aligned(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper widened to fit one more page: what either lacks becomes optional."""
-    bare = [re.sub(r"^\((.*)\)[+?]$", r"\1", x) for x in wrapper]
-    other = [re.sub(r"^\((.*)\)[+?]$", r"\1", x) for x in stream]
-    out = []
-    for kind, a, b, c, d in SequenceMatcher(None, bare, other, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [w if w.endswith(("+", "?")) else s for w, s in zip(wrapper[a:b], stream[c:d])]
-        else:
-            out += [f"({x})?" for x in bare[a:b]] + [f"({x})?" for x in other[c:d]]
-    return out
-
-
-def _wrapper(rows: pa.Table) -> pa.Table:
-    """Wrapper of one host, and the places that hold template text."""
-    wrapper, texts, pages = None, {}, 0
-    for page in dict.fromkeys(rows["html"].to_pylist()):
-        found = [(place, _clean(text), main) for place, _, main, text in blocks(page)]
-        found = [x for x in found if x[1]]
-        stream = _folded([place for place, _, _ in found])
-        wrapper = stream if wrapper is None else _aligned(wrapper, stream)
-        pages += 1
-        for place, text, main in found:
-            if not main:
-                texts.setdefault(place, []).append(text)
-    # Text of the template is the same wherever its place occurs, on three pages or more.
-    fixed = sorted(p for p, t in texts.items() if pages >= 3 and len(t) >= 3 and len(set(t)) == 1)
-    return pa.table({"host": rows["host"][:1], "wrapper": pa.array([" ".join(wrapper or [])]), "fixed": pa.array([fixed], pa.list_(pa.string()))})
-
-
-def main_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
-    """Article text of one page: its ``article`` or ``main`` if it has one, else all that is not beside it."""
-    found = [(main, _clean(text)) for place, beside, main, text in blocks(page) if not beside and place not in fixed]
-    inside = [text for main, text in found if main and text]
-    return " ".join(inside or [text for _, text in found if text])
-
-
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(page: str) -> tuple[str, list[tuple[str, list[str]]]]:
+    """The text within ``article`` or ``main``, and the groups (place, texts) outside; both without marked parts."""
+    found = [(place, main, _clean(text)) for place, beside, main, text in blocks(page) if not beside]
+    found = [x for x in found if x[2]]
+    outside = groupby((x for x in found if not x[1]), key=lambda x: x[0])
+    return " ".join(text for _, main, text in found if main), [(place, [x[2] for x in group]) for place, group in outside]
+
+
+def main_text(page: str) -> str:
+    """Article text of one page by its own marks: its ``article`` or ``main`` if it has one, else all that is not beside it."""
+    inside, outside = _parts(page)
+    return inside or " ".join(text for _, texts in outside for text in texts)
+
+
+GROUPS = pa.list_(pa.struct([("place", pa.string()), ("texts", pa.list_(pa.string()))]))
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text = [main_text(page or "", frozenset(fixed or ())) for page, fixed in zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist())]
-        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(text, pa.string()), pa.array([len(t) for t in text], pa.int64())],
-                              ["page_id", "url", "text", "n_chars"])
+        parts = [_parts(page or "") for page in batch.column("html").to_pylist()]
+        groups = [[{"place": place, "texts": texts} for place, texts in outside] for _, outside in parts]
+        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array([x for x, _ in parts], pa.string()), pa.array(groups, GROUPS)],
+                              ["page_id", "url", "inside", "groups"])
+
+
+def _lookup(df: DataFrame) -> DataFrame:
+    """``df``, computed once, and sent to all executors if its rows are few enough."""
+    df = df.checkpoint()
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, fixed) from ``pages(host, html)``: at most 12 pages per host, those with the smallest hashes."""
-    usable = pages.where(f"html is not null and length(html) <= {SAMPLE_CHARS}")
-    # The hashes alone are ranked, by an aggregate that keeps few of them per task.
-    drawn = usable.select("host", F.xxhash64("html").alias("draw"))
-    drawn = drawn.withColumn("share", F.pmod("draw", F.lit(64))).groupBy("host", "share").agg(F.min("draw").alias("draw")) \
-        .groupBy("host").agg(F.slice(F.array_sort(F.collect_list("draw")), 1, SAMPLE_PAGES).alias("draws"))
-    sample = usable.withColumn("draw", F.xxhash64("html")).join(drawn.select("host", F.explode("draws").alias("draw")), ["host", "draw"], "left_semi")
-    return sample.dropDuplicates(["host", "draw"]).groupBy("host").applyInArrow(_wrapper, "host string, wrapper string, fixed array<string>")
+def template_texts(texts: DataFrame) -> DataFrame:
+    """(place, text) of the template, from ``texts(place, text, page)``: on three pages or more, and on half of those with the place."""
+    shared = texts.select("place", "text", "page").distinct().groupBy("place", "text").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    pages = texts.select("place", "page").distinct().groupBy("place").agg(F.count("*").alias("pages"))
+    return pages.join(_lookup(shared), "place").where("2 * n >= pages").select("place", "text")
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -177,13 +141,21 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by one space in page order. Null and empty
-    pages have an empty text. Pages without a host share one wrapper. Repeated
+    pages have an empty text. Pages without a host have no template. Repeated
     rows each get their row. Other columns are not read.
     """
-    host = F.lower(F.coalesce(F.regexp_extract(url_col, r"://([^/?#]*)", 1), F.lit("")))
-    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    wrappers = infer_wrappers(pages.select("host", "html")).select("host", "fixed").where(F.size("fixed") > 0).checkpoint()
-    if wrappers.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        wrappers = F.broadcast(wrappers)
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(
-        _extracted, pages.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema)
+    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    kinds = pages.select("page_id", "url", F.lit("").alias("inside"), F.expr("cast(null as array<struct<place: string, texts: array<string>>>)").alias("groups"))
+    parsed = saved(pages.mapInArrow(_parsed, kinds.schema).withColumn("row", F.monotonically_increasing_id()), "page-parts")
+
+    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
+    # Pages that read the same count as one.
+    groups = parsed.where(host != "").select("row", "inside", host.alias("host"), F.xxhash64("inside", "groups").alias("page"), F.posexplode("groups").alias("group", "g"))
+    texts = groups.select("row", "inside", "page", "group", F.xxhash64("host", "g.place").alias("place"), F.size("g.texts").alias("size"), F.explode("g.texts").alias("text")) \
+        .withColumn("text", F.xxhash64("text"))
+    known = texts.where("inside = ''").join(_lookup(template_texts(texts)), ["place", "text"])
+    gone = known.groupBy("row", "group", "size").agg(F.count("*").alias("n")).where("n = size").groupBy("row").agg(F.collect_list("group").alias("gone"))
+    left = F.filter("groups", lambda _, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
+    outside = F.array_join(F.flatten(F.transform(left, lambda g: g.texts)), " ")
+    text = F.when(F.col("inside") != "", F.col("inside")).otherwise(outside)
+    return parsed.join(_lookup(gone), "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -83,3 +83,17 @@ def test_template_text_is_learned_from_pages_of_a_host(spark):
     rows += [(100, None, None), (101, "http://h.org/", "")]
     got = {x["page_id"]: (x["text"], x["n_chars"]) for x in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == ("Story number 3 It ends.", 23) and got[100] == got[101] == ("", 0)
+
+
+def articles(spark, rows):
+    return {x["page_id"]: x["text"] for x in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_only_the_templates_own_text_goes_and_all_pages_count(spark):
+    rows = [(i, f"http://h.org/{i}", f"<h2>{'Summary' if i < 3 else f'Part {i}'}</h2><p>Story {i}</p>") for i in range(40)]
+    rows += [(100 + i, f"http://h.org/n{i}", f"<div class=x1>{'Closed today' if i < 9 else 'Open again'}</div><p>News {i}</p>") for i in range(10)]
+    rows += [(200 + i, None, f"<h2>Same</h2><p>Text {i}</p>") for i in range(5)] + [(300 + i, "http://copies.org/", "<p>One page</p>") for i in range(5)]
+    got = articles(spark, rows)
+    assert got[0] == "Summary Story 0" and got[30] == "Part 30 Story 30"
+    assert got[100] == "News 0" and got[109] == "Open again News 9"
+    assert got[200] == "Same Text 0" and got[300] == "One page"
