@@ -97,3 +97,9 @@ def test_only_the_templates_own_text_goes_and_all_pages_count(spark):
     assert got[0] == "Summary Story 0" and got[30] == "Part 30 Story 30"
     assert got[100] == "News 0" and got[109] == "Open again News 9"
     assert got[200] == "Same Text 0" and got[300] == "One page"
+
+
+def test_unmarked_menus_go(spark):
+    rows = [(i, f"http://h.org/{i}", "<ul>" + "".join(f"<li><a>{x}</a></li>" for x in ("Home", "News", "About") if x != ("Home", "News", "About", "")[i % 4])
+             + f"</ul><div><p>Story {i}</p><p>It ends.</p></div>") for i in range(12)]
+    assert articles(spark, rows) == {i: f"Story {i} It ends." for i in range(12)}
