@@ -85,22 +85,22 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     ``rules`` are (verdict, host, path); a rule fits its host and subdomains
     when the path starts with the rule's, and the longest fitting rule wins.
     Null URLs and those without ``://`` have an empty host and path. ``score``
-    is the mean log-likelihood difference per character. Where the rules accept
+    is the mean log-likelihood difference per character of the whole URL. Where the rules accept
     or reject nothing at all, there is nothing to learn from and URLs without
     a rule are accepted. Rows with repeated or null ids each get a row.
     """
     urls = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
-    urls = _decided(_parts(urls), rules).drop("url")
+    urls = _decided(_parts(urls), rules).withColumn("url", F.coalesce("url", F.lit("")))
     # Equal addresses are scored once; their number weighs in the counts.
-    text = F.concat(F.lit("\x02" * ORDER), "host", "path", F.lit("\x03"))
-    address = urls.groupBy("host", "path", "ruled").agg(F.count("*").alias("n")).withColumn("text", text)
+    text = F.concat(F.lit("\x02" * ORDER), "url", F.lit("\x03"))
+    address = urls.groupBy("url", "ruled").agg(F.count("*").alias("n")).withColumn("text", text)
     grams = address.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") - ORDER))) \
-        .select("host", "path", "ruled", "n", F.expr(f"substring(text, at, {ORDER + 1})").alias("gram"))
+        .select("url", "ruled", "n", F.expr(f"substring(text, at, {ORDER + 1})").alias("gram"))
     seen = grams.groupBy("gram").agg(F.sum(F.when(F.col("ruled") == "allow", F.col("n")).otherwise(0)).alias("yes"),
                                      F.sum(F.when(F.col("ruled") == "block", F.col("n")).otherwise(0)).alias("no"))
     ratios = _log_ratios(saved(seen, "url-grams"))
-    scored = saved(grams.join(ratios, "gram").groupBy("host", "path", "ruled").agg(F.avg("ratio").alias("score")), "url-scores")
+    scored = saved(grams.join(ratios, "gram").groupBy("url", "ruled").agg(F.avg("ratio").alias("score")), "url-scores")
     least = _threshold(scored)
     open_verdict = F.when(F.col("score") >= least, "allow").otherwise("block") if least is not None else F.lit("allow")
-    return urls.join(scored.select("host", "path", "score"), ["host", "path"], "left").select(
+    return urls.join(scored.select("url", "score"), "url", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", open_verdict).alias("verdict"), "score")

@@ -73,3 +73,12 @@ def test_models_judge_the_rest(spark):
     pages = spark.createDataFrame(list(enumerate(urls + open_urls)), "page_id long, url string")
     got = {r["page_id"]: r["verdict"] for r in filter_urls(pages, RULES).where("rule is null").collect()}
     assert got == {400: "allow", 401: "block"}
+
+
+def test_models_read_queries_and_addresses_without_a_scheme(spark):
+    r = random.Random(5)
+    urls = [f"http://good.org/view?id=story-{r.randrange(999)}" for _ in range(200)] + [f"http://bad.org/x/view?id=casino-{r.randrange(999)}" for _ in range(200)]
+    open_urls = ["http://new.com/view?id=story-12", "http://new.com/view?id=casino-77", "new.com/view?id=story-12", "new.com/view?id=casino-77"]
+    pages = spark.createDataFrame(list(enumerate(urls + open_urls)), "page_id long, url string")
+    got = {r["page_id"]: r["score"] for r in filter_urls(pages, RULES).where("rule is null").collect()}
+    assert got[400] > got[401] and got[402] > got[403]
