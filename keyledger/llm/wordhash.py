@@ -1,7 +1,7 @@
 """Hashes of the words of whole Arrow text columns, without a Python object per word.
 
 Words are runs of bytes other than space and U+0009 to U+000D, with A-Z
-lower-cased. All arithmetic is on unsigned 64-bit numbers that wrap around.
+lower-cased unless asked otherwise. All arithmetic is on unsigned 64-bit numbers that wrap around.
 """
 
 from __future__ import annotations
@@ -36,15 +36,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, punctuation: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, punctuation: bytes = b"",
+                fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word in reading order, and the index of each row's first word.
 
-    Bytes in ``punctuation`` separate words as white space does.
+    Bytes in ``punctuation`` separate words as white space does. Without
+    ``fold_case``, words that differ in case differ in hash.
     """
     split = np.zeros(256, bool)
     split[list(b" \t\n\v\f\r" + punctuation)] = True
     lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
+    if fold_case:
+        lower[65:91] += 32
     inside = ~split[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
