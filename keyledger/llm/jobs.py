@@ -12,6 +12,7 @@ from keyledger.llm.decontaminate import mark_leaks
 from keyledger.llm.fingerprints import fingerprint_edits
 from keyledger.llm.jaccard_join import jaccard_components
 from keyledger.llm.line_dedup import drop_repeated_runs
+from keyledger.llm.near_vectors import link_near_vectors
 from keyledger.llm.personal_data import find_personal_data
 from keyledger.llm.quality import score_quality
 from keyledger.llm.subwords import decode_ids, encode_texts
@@ -99,3 +100,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, and the text they decode to."""
     model = tokenizer_model(spark)
     return decode_ids(encode_texts(table(spark, folder, "documents"), model), model)
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, of which the first row of each is kept."""
+    return link_near_vectors(table(spark, folder, "embeddings"))
