@@ -82,16 +82,17 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``docs`` with ``leaked_items``, the sorted ids of benchmark items found in each whole text.
+               item_col: str = "item_id", item_text_col: str = "text",
+               found_col: str = "leaked_items") -> DataFrame:
+    """``docs`` with ``found_col``, the sorted ids of benchmark items found in each whole text.
 
     The list is empty for clean documents, null and empty texts, and rows with
-    a null id. All other columns stay; one named ``leaked_items`` is replaced.
+    a null id. All other columns stay; one named ``found_col`` is replaced.
     """
     leaks = leaked_items(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                          benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")))
     lists = leaks.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("item")).alias("__items")).checkpoint()
-    names = [c for c in docs.columns if c != "leaked_items"]
+    names = [c for c in docs.columns if c != found_col]
     empty = F.array().cast(lists.schema["__items"].dataType)
     return docs.select(*names, F.col(id_col).alias("__id")).join(_small(lists), "__id", "left").select(
-        *names, F.coalesce("__items", empty).alias("leaked_items"))
+        *names, F.coalesce("__items", empty).alias(found_col))

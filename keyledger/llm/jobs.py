@@ -56,9 +56,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is toxic, learned from two thirds of the labelled ids."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    known = docs.join(labels, "doc_id").where(~_held_out()).withColumnRenamed("doc_id", "id")
-    return score_toxicity(docs, train_toxicity(known)).select(
+    labels = table(spark, folder, "labels").where(~_held_out()).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return score_toxicity(docs, train_toxicity(docs.withColumnRenamed("doc_id", "id"), labels)).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 

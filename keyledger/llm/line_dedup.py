@@ -78,10 +78,11 @@ def repeated_lines(texts: DataFrame, min_words: int = 50) -> DataFrame:
         .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
 
-def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
+                       count_col: str = "lines_removed") -> DataFrame:
     """``docs`` without later copies of line runs of ``min_words`` words or more.
 
-    All columns stay; the text loses the copied lines, and ``lines_removed``
+    All columns stay; the text loses the copied lines, and ``count_col``
     tells how many (a column of that name is replaced). Blank lines neither
     break a run nor count in it, and go when they lie within one. Shorter
     repeats, null and empty texts, rows with a null id, and rows that repeat
@@ -89,11 +90,11 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     strings, distinct but for repeated rows.
     """
     cuts = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_words)
-    names = [c for c in docs.columns if c != "lines_removed"]
+    names = [c for c in docs.columns if c != count_col]
     both = docs.select(*names, F.col(id_col).alias("__id")).join(cuts.withColumnsRenamed({"id": "__id", "cuts": "__cuts"}), "__id", "left")
     lines = F.split(F.col(text_col), "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("__cuts", lambda c: i.between(c.first, c.last)))
     changed = F.col("__cuts").isNotNull()
     return both.select(
         *(F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in names),
-        F.coalesce(F.aggregate("__cuts", F.lit(0), lambda t, c: t + c.last - c.first + 1), F.lit(0)).alias("lines_removed"))
+        F.coalesce(F.aggregate("__cuts", F.lit(0), lambda t, c: t + c.last - c.first + 1), F.lit(0)).alias(count_col))

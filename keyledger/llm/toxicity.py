@@ -85,27 +85,28 @@ def _train(epochs: int):
     return run
 
 
-def train_toxicity(texts: DataFrame, max_rows: int = 16_000, epochs: int = 6) -> pd.DataFrame:
-    """Slots and weights learned from ``texts(id, text, label)``.
-
-    At most ``max_rows`` labelled rows are used, those whose hashed ids are
-    smallest, so that one task can learn from them in order. Rows with a null
-    label are ignored. Without rows the model is empty and every text scores
-    one half.
+def train_toxicity(texts: DataFrame, labels: DataFrame, max_rows: int = 16_000, epochs: int = 6) -> pd.DataFrame:
+    """Slots and weights learned from ``texts(id, text)`` and ``labels(id, label)``.
+
+    At most ``max_rows`` labelled ids are used, those whose hashes are smallest,
+    so that one task can learn from them in order. They are drawn from the ids
+    alone and then sent to where the texts are. Null labels are ignored, and an
+    id with several labels has the largest. Without rows the model is empty and
+    every text scores one half.
     """
-    rows = texts.where("label is not null").select("id", F.xxhash64("id").alias("draw"))
-    rows = rows.orderBy("draw", "id").limit(max_rows)
-    chosen = texts.join(rows, "id").select(F.lit(0).alias("all"), "text", F.col("label").cast("double").alias("label"))
+    labels = labels.where("label is not null").groupBy("id").agg(F.max("label").cast("double").alias("label"))
+    drawn = labels.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    chosen = texts.select("id", "text").join(F.broadcast(drawn), "id").select(F.lit(0).alias("all"), "text", "label")
     return chosen.groupBy("all").applyInArrow(_train(epochs), "slot long, weight double").toPandas()
 
 
-def score_toxicity(docs: DataFrame, model: pd.DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1, the chance that the whole text is toxic.
+def score_toxicity(docs: DataFrame, model: pd.DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col`` from 0 to 1, the chance that the whole text is toxic.
 
-    Null and empty texts get the score of the intercept alone. A column named
-    ``score`` that ``docs`` already has is replaced.
+    Null and empty texts get the score of the intercept alone. A column of
+    that name that ``docs`` already has is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(score_col)
     shared = docs.sparkSession.sparkContext.broadcast(
         (model["slot"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)))
     names = docs.columns
@@ -120,6 +121,6 @@ def score_toxicity(docs: DataFrame, model: pd.DataFrame, text_col: str = "text")
                 x = np.unique(x[dense[x] != 0])
                 totals.append(dense[SLOTS] + dense[x].sum())
             score = 1 / (1 + np.exp(-np.clip(np.array(totals, float), -30, 30)))
-            yield pa.record_batch([*batch.columns, pa.array(score)], [*names, "score"])
+            yield pa.record_batch([*batch.columns, pa.array(score)], [*names, score_col])
 
-    return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(score_col, F.lit(0.0)).schema)

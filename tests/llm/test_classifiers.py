@@ -22,7 +22,8 @@ def texts(n, seed):
 
 
 def test_toxicity_on_unseen_texts(spark):
-    model = train_toxicity(spark.createDataFrame(list(texts(1500, 1)), "id long, text string, label int"))
+    known = spark.createDataFrame(list(texts(1500, 1)), "id long, text string, label int")
+    model = train_toxicity(known, known)
     docs = spark.createDataFrame(list(texts(500, 2)) + [(900, None, 0), (901, "", 0)], "id long, text string, score int")
     rows = score_toxicity(docs, model).collect()
     truth = {i: t for i, _, t in texts(500, 2)} | {900: 0, 901: 0}
@@ -31,7 +32,8 @@ def test_toxicity_on_unseen_texts(spark):
 
 
 def test_toxicity_without_labels(spark):
-    model = train_toxicity(spark.createDataFrame([], "id long, text string, label int"))
+    none = spark.createDataFrame([], "id long, text string, label int")
+    model = train_toxicity(none, none)
     assert score_toxicity(spark.createDataFrame([(1, "word")], "id long, text string"), model).first()["score"] == 0.5
 
 
