@@ -1,7 +1,9 @@
 """Turns a table of documents into clean, distinct, tokenised training text.
 
 Each stage takes the rows that the one before it kept, reads them from Parquet
-and returns a DataFrame. All but the last return the columns of ``documents``.
+and returns a DataFrame. All but the last return the columns of ``documents``,
+whatever further columns those have. Null and empty texts pass every stage and
+have no tokens; a row with a null id is never taken for a copy of another.
 """
 
 from __future__ import annotations
@@ -20,20 +22,22 @@ from keyledger.llm.tables import table
 from keyledger.llm.toxicity import score_toxicity, train_toxicity
 from keyledger.session import scratch_path
 
+ADDED = "corpus_pipeline:"  # begins the names of columns that a stage adds and drops, so that they clash with none
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model accepts; it learns from all labels."""
-    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    known = docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "id")
-    return score_toxicity(docs, train_toxicity(known)).where(F.col("score") < TOXIC).select(*docs.columns)
+    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model, score = train_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), labels), ADDED + "score"
+    return score_toxicity(docs, model, score_col=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages an earlier document has; documents with nothing left go."""
-    cut = drop_repeated_runs(docs)
-    cut = cut.where((F.col("lines_removed") == 0) | (F.trim(F.replace("text", F.lit("\n"), F.lit(" "))) != ""))
-    changed = F.col("lines_removed") > 0
-    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    count = ADDED + "lines_removed"
+    cut, changed = drop_repeated_runs(docs, count_col=count), F.col(count) > 0
+    cut = cut.where(~changed | (F.trim(F.replace("text", F.lit("\n"), F.lit(" "))) != ""))
+    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).drop(count)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +48,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return mark_leaks(docs, table(spark, folder, "benchmark")).where(F.size("leaked_items") == 0).select(*docs.columns)
+    found = ADDED + "items"
+    return mark_leaks(docs, table(spark, folder, "benchmark"), found_col=found).where(F.size(found) == 0).drop(found)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
