@@ -163,10 +163,10 @@ def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("_f_quantity").alias("quantity"), dedupe=dedupe)
 
 
-def order_rejects(records: DataFrame) -> DataFrame:
+def order_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Order records that cannot be decoded, with the first reason that applies."""
     return _taken(records, ORDER_SPEC, F.col("_reason").isNotNull(), "partition", "offset",
-                  utf8("key").alias("key_text"), F.col("_reason").alias("reason"), utf8("value").alias("raw_value"))
+                  utf8("key").alias("key_text"), F.col("_reason").alias("reason"), utf8("value").alias("raw_value"), dedupe=dedupe)
 
 
 def decode_users(records: DataFrame, dedupe: bool = True) -> DataFrame:
