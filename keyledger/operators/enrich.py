@@ -11,24 +11,33 @@ age 0; a missing item gives null address and type and price 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Prices are decimals of up to 17 digits before the point and 10 after it, so
 # that a price times a quantity is exact in 38 digits. Sums are cast to double
-# once at the end and do not depend on row order. Window totals are whole
-# numbers of 10**-MONEY_SCALE.
+# once at the end and do not depend on row order. Larger prices, which doubles
+# hold to 16 digits only, are summed as doubles.
 MONEY = "decimal(27,10)"
-MONEY_SCALE = 4
 
 ENRICHED_COLUMNS = ["partition", "offset", "user_name", "item_name", "ts", "quantity",
                     "user_address", "gender", "age", "item_address", "item_type",
                     "item_price", "amount"]
 
 
-def exact_amount(quantity: str = "quantity", price: str = "item_price"):
-    """quantity x price as an exact decimal, for sums and exact ties."""
-    return F.col(quantity).cast("decimal(10,0)") * F.col(price).cast(MONEY)
+def exact_amount(quantity: str = "quantity", price: str = "item_price") -> Column:
+    """quantity x price as an exact decimal, for sums and exact ties; 0 at a price that has none."""
+    return F.col(quantity).cast("decimal(10,0)") * F.coalesce(F.col(price).try_cast(MONEY), F.lit(0).cast(MONEY))
+
+
+def amount_beyond(quantity: str = "quantity", price: str = "item_price") -> Column:
+    """quantity x price where the price is too large for an exact decimal, else null."""
+    return F.when(F.col(price).try_cast(MONEY).isNull(), F.col(quantity) * F.col(price))
+
+
+def amount_sum(quantity: str = "quantity", price: str = "item_price") -> Column:
+    """Sum of quantity x price as a double."""
+    return F.sum(exact_amount(quantity, price)).cast("double") + F.coalesce(F.sum(amount_beyond(quantity, price)), F.lit(0.0))
 
 
 def enrich(orders: DataFrame, users: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

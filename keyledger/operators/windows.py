@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyledger.operators.enrich import MONEY_SCALE, exact_amount
+from keyledger.operators.enrich import MONEY, exact_amount
+
 
 def _ms(c) -> Column:
     return F.unix_millis(F.col(c) if isinstance(c, str) else c)
@@ -63,19 +64,19 @@ def _spans(panes: DataFrame, group: list[str], rest: list[str], size_ms: int, ho
     n = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     panes = panes.withColumn("_block", F.explode(reached)).repartition(n, *group, "_block")
     start, leaves = F.col("_block") * F.lit(block), F.col("pane") + hop
-    enter = F.struct(F.greatest(earliest, start).alias("_from"), "units", "qty", "orders", "last")
-    leave = F.struct(leaves.alias("_from"), (-F.col("units")).alias("units"), (-F.col("qty")).alias("qty"),
+    enter = F.struct(F.greatest(earliest, start).alias("_from"), "exact", "qty", "orders", "last")
+    leave = F.struct(leaves.alias("_from"), (-F.col("exact")).alias("exact"), (-F.col("qty")).alias("qty"),
                      (-F.col("orders")).alias("orders"), F.lit(None).cast(panes.schema["last"].dataType).alias("last"))
     events = panes.select(*group, "_block", *rest, F.inline(
         F.when(leaves < start + F.lit(block), F.array(enter, leave)).otherwise(F.array(enter))))
     key = [*group, "_block", *rest]
-    events = events.groupBy(*key, "_from").agg(*(F.sum(c).alias(c) for c in ("units", "qty", "orders")), F.max("last").alias("last"))
+    events = events.groupBy(*key, "_from").agg(*(F.sum(c).alias(c) for c in ("exact", "qty", "orders")), F.max("last").alias("last"))
     in_order = Window.partitionBy(*key).orderBy("_from")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The pane that entered last leaves last, so the latest order so far is in every window that has one.
     return events.select(
         *key, "_from", (F.coalesce(F.lead("_from").over(in_order), start + F.lit(block)) - hop).alias("_to"),
-        *(F.sum(c).over(so_far).alias(c) for c in ("units", "qty", "orders")), F.max("last").over(so_far).alias("last")) \
+        *(F.sum(c).over(so_far).alias(c) for c in ("exact", "qty", "orders")), F.max("last").over(so_far).alias("last")) \
         .where("orders > 0")
 
 
@@ -84,10 +85,11 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
     """Per key and sliding window: exact amount, quantity, count and latest order.
 
     ``orders`` has ``keys`` and ts, quantity, item_price, partition, offset.
-    Returns ``keys``, _block, window_ms, units (amount x 10^MONEY_SCALE, exact),
-    qty, orders, last_us (latest order's ts in microseconds), last_qty,
+    Returns ``keys``, _block, window_ms, amount (a double), exact (the same as a
+    decimal, for exact ties), qty, orders, last_us (latest order's ts in microseconds), last_qty,
     last_partition, last_offset and price (the latest order's unit price).
-    The latest order is the one with the greatest (ts, partition, offset).
+    The latest order is the one with the greatest (ts, partition, offset). If its
+    price is too large for an exact decimal, it counts for the key's whole quantity.
 
     ``method`` is 'explode' (copy each row into its windows, then
     aggregate), 'panes' (running sums over panes) or 'auto' (panes when a
@@ -104,8 +106,7 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
     # whatever the size of its time, partition and offset.
     last = F.max(F.struct(F.unix_micros("ts").alias("us"), F.col("partition").alias("p"), F.col("offset").alias("o"),
                           F.col("quantity").alias("q"), F.col("item_price").alias("price")))
-    units = (F.sum(exact_amount()) * F.lit(10 ** MONEY_SCALE)).cast("bigint")
-    totals = [units.alias("units"), F.sum("quantity").cast("bigint").alias("qty"), F.count(F.lit(1)).alias("orders"),
+    totals = [F.sum(exact_amount()).alias("exact"), F.sum("quantity").cast("bigint").alias("qty"), F.count(F.lit(1)).alias("orders"),
               last.alias("last")]
     if method == "explode":
         copies = orders.withColumn("window_ms", F.explode(hopping_starts("ts", size_ms, hop_ms)))
@@ -116,6 +117,8 @@ def sliding_sales(orders: DataFrame, keys: list[str], size_ms: int, hop_ms: int,
         panes = orders.withColumn("pane", tumbling_start("ts", hop_ms)).groupBy(*keys, "pane").agg(*totals)
         out = _spans(panes, group, [k for k in keys if k not in group], size_ms, hop_ms)
         starts = F.explode(F.sequence("_from", "_to", F.lit(hop_ms).cast("bigint"))).alias("window_ms")
-    return out.select(*keys, "_block", "units", "qty", "orders", F.col("last.us").alias("last_us"),
+    beyond = F.col("last.price").try_cast(MONEY).isNull()
+    amount = F.when(beyond, F.col("qty") * F.col("last.price")).otherwise(F.col("exact").cast("double"))
+    return out.select(*keys, "_block", amount.alias("amount"), "exact", "qty", "orders", F.col("last.us").alias("last_us"),
                       F.col("last.q").alias("last_qty"), F.col("last.p").alias("last_partition"),
                       F.col("last.o").alias("last_offset"), F.col("last.price").alias("price"), starts)

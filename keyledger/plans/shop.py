@@ -154,15 +154,14 @@ def ingest_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def category_item_totals(spark: SparkSession, root: str) -> DataFrame:
     t = sales.category_item_totals(young_buyer_orders(spark, root))
     return t.select("type", "item_name", "order_count", "total_quantity",
-                    F.col("_exact").cast("double").alias("amount"))
+                    "amount")
 
 
 def category_rank_all_time(spark: SparkSession, root: str) -> DataFrame:
     """Items of each category ranked by accumulated amount (exact ties by name)."""
     t = sales.category_item_totals(young_buyer_orders(spark, root))
-    r = sales.rank_within(t, ["type"], "_exact", "item_name")
-    return r.select("type", "item_name", F.col("_exact").cast("double").alias("amount"),
-                    F.col("rank").cast("int"))
+    r = sales.rank_items(t, current_products(spark, root), ["type"], ["amount", "_exact"], "item_name")
+    return r.select("type", "item_name", "amount", F.col("rank").cast("int"))
 
 
 def last_order_by_item(spark: SparkSession, root: str) -> DataFrame:
@@ -176,17 +175,19 @@ def _ranking(spark: SparkSession, root: str, size_ms: int, hop_ms: int, method:
     from keyledger.operators.windows import sliding_sales, window_bounds
     young = (young_buyer_orders(spark, root).filter(F.col("item_type").isNotNull())
              .withColumnRenamed("item_type", "type"))
-    w = sliding_sales(young, ["type", "item_name"], size_ms, hop_ms, method, group=["type"])
-    # Ranking groups are (category, window): the rank's sort spills, so a
-    # category with many items in one window costs time, not memory. A window
-    # lies in one block, which is named so that the rows stay where they are.
-    ranked = sales.rank_within(w, ["type", "_block", "window_ms"], "units", "item_name")
+    large, keys = sales.large_categories(current_products(spark, root)), ["type", "item_name"]
+    usual = young.filter(~F.col("type").isin(large)) if large else young
+    # Ranking groups are (category, window). A window lies in one block, which
+    # is named so that the rows stay where they are.
+    w = sliding_sales(usual, keys, size_ms, hop_ms, method, group=["type"])
+    ranked = sales.rank_within(w, ["type", "_block", "window_ms"], ["amount", "exact"], "item_name")
+    if large:
+        w = sliding_sales(young.filter(F.col("type").isin(large)), keys, size_ms, hop_ms, method)
+        ranked = ranked.unionByName(sales.rank_by_ranges(w, ["type", "window_ms"], ["amount", "exact"], "item_name"))
     return ranked.select(*window_bounds(F.col("window_ms"), size_ms), "type", "item_name",
                          F.timestamp_micros("last_us").alias("last_ts"),
                          F.col("last_qty").alias("last_quantity"),
-                         F.col("qty").alias("total_quantity"), "price",
-                         (F.col("units").cast("decimal(20,0)") / F.lit(10 ** enr.MONEY_SCALE))
-                         .cast("double").alias("amount"),
+                         F.col("qty").alias("total_quantity"), "price", "amount",
                          F.col("rank").cast("int"))
 
 
@@ -207,8 +208,7 @@ def hopping_item_sales(spark: SparkSession, root: str) -> DataFrame:
     w = sliding_sales(e, ["item_name", "item_type"], HOUR_MS, 5_000)
     return w.select(*window_bounds(F.col("window_ms"), HOUR_MS), "item_name",
                     F.col("item_type").alias("type"),
-                    (F.col("units").cast("decimal(20,0)") / F.lit(10 ** enr.MONEY_SCALE))
-                    .cast("double").alias("amount"),
+                    "amount",
                     F.col("qty").alias("total_quantity"),
                     F.timestamp_micros("last_us").alias("last_ts"),
                     F.col("last_qty").alias("last_quantity"))
@@ -220,10 +220,10 @@ def top3_items_per_category_hourly(spark: SparkSession, root: str) -> DataFrame:
     e = (enriched_orders(spark, root)
          .filter(F.col("item_address").isNotNull() & F.col("item_type").isNotNull()))
     t = (e.withColumn("_start", tumbling_start("ts", HOUR_MS))
-          .groupBy("_start", "item_type", "item_name").agg(F.sum(enr.exact_amount()).alias("_exact")))
-    r = sales.rank_within(t, ["_start", "item_type"], "_exact", "item_name", limit=3)
+          .groupBy("_start", "item_type", "item_name").agg(enr.amount_sum().alias("amount"), F.sum(enr.exact_amount()).alias("_exact")))
+    r = sales.rank_within(t, ["_start", "item_type"], ["amount", "_exact"], "item_name", limit=3)
     return r.select(*window_bounds(F.col("_start"), HOUR_MS), F.col("item_type").alias("type"),
-                    F.col("rank").cast("int"), "item_name", F.col("_exact").cast("double").alias("amount"))
+                    F.col("rank").cast("int"), "item_name", "amount")
 
 
 def hourly_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +232,7 @@ def hourly_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     e = enriched_orders(spark, root).filter(F.col("user_address").isNotNull())
     t = (e.withColumn("_start", tumbling_start("ts", HOUR_MS))
           .groupBy("_start", "user_address")
-          .agg(F.count(F.lit(1)).alias("order_count"), F.sum(enr.exact_amount()).cast("double").alias("amount")))
+          .agg(F.count(F.lit(1)).alias("order_count"), enr.amount_sum().alias("amount")))
     return t.select(*window_bounds(F.col("_start"), HOUR_MS), "user_address", "order_count", "amount")
 
 
@@ -247,11 +247,11 @@ def running_user_spend(spark: SparkSession, root: str) -> DataFrame:
     from keyledger.operators.prefix import prefix_scan
     e = (enriched_orders(spark, root).filter(F.col("user_name").isNotNull())
          .select("partition", "offset", "user_name", "ts", "amount",
-                 enr.exact_amount().alias("_exact")))
+                 enr.exact_amount().alias("_exact"), F.coalesce(enr.amount_beyond(), F.lit(0.0)).alias("_beyond")))
     s = prefix_scan(e, "user_name", ["ts", "partition", "offset"], F.date_trunc("hour", "ts"),
-                    [("_run", "sum", "_exact"), ("running_orders", "count", "_exact")])
+                    [("_run", "sum", "_exact"), ("_over", "sum", "_beyond"), ("running_orders", "count", "_exact")])
     return s.select("partition", "offset", "user_name", "ts", "amount",
-                    F.col("_run").cast("double").alias("running_amount"),
+                    (F.col("_run").cast("double") + F.col("_over")).alias("running_amount"),
                     F.col("running_orders").cast("bigint"))
 
 
@@ -290,10 +290,10 @@ def sales_revision_feed(spark: SparkSession, root: str) -> DataFrame:
     e = enr.enrich(o, current_users(spark, root), current_products(spark, root), keep=("record_ts",))
     local = (sales.same_region(e).filter(F.col("gender").isNotNull())
              .select("gender", "partition", "offset", "record_ts",
-                     enr.exact_amount().alias("_exact")))
+                     enr.exact_amount().alias("_exact"), F.coalesce(enr.amount_beyond(), F.lit(0.0)).alias("_beyond")))
     s = prefix_scan(local, "gender", ["record_ts", "partition", "offset"], F.date_trunc("hour", "record_ts"),
-                    [("_total", "sum", "_exact"), ("revision", "count", "_exact")])
-    total = F.col("_total").cast("double")
+                    [("_total", "sum", "_exact"), ("_over", "sum", "_beyond"), ("revision", "count", "_exact")])
+    total = F.col("_total").cast("double") + F.col("_over")
     return s.select("gender", F.col("revision").cast("bigint"), "partition", "offset", "record_ts",
                     total.alias("amount"), F.col("gender").alias("key"), jvm_double(total).alias("value"),
                     F.concat(F.col("gender"), F.lit("-"), jvm_double(total)).alias("line"))

@@ -52,6 +52,6 @@ def test_sliding_matches_brute_force(spark, size, hop, method):
     df = _orders(spark)
     got = sliding_sales(df, ["item_name"], size, hop, method).collect()
     want = _brute(df.collect(), size, hop)
-    got_map = {(r.item_name, r.window_ms): (r.units, r.qty, r.orders, r.last_qty) for r in got}
+    got_map = {(r.item_name, r.window_ms): (round(r.exact * 10_000), r.qty, r.orders, r.last_qty) for r in got}
     assert len(got) == len(got_map)
     assert got_map == want
