@@ -11,6 +11,8 @@ the scan's whole-stage code and never leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +21,25 @@ from keyledger.sources.topics import utf8
 
 _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _DIGITS = r"\A[0-9]+\z"
+_END = uuid.uuid4().hex  # key of the object that follows a value; no value can know it
 # Strict JSON only.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 _MAX_MILLIS = 9_223_372_036_854_775
 
 
-def _probe(values: Column, end: Column, spec: dict[str, str]) -> Column:
+def _probe(values: Column, spec: dict[str, str]) -> Column:
     """JSON type and reading of each field of a value parsed as a list of maps.
 
     A field's type is null when the field is absent and 'VOID' for a JSON
     null. ``obj`` holds when the text is one JSON object with distinct keys:
-    then the closing object with the key ``end`` comes second. ``extra`` holds when the text has a
+    then the closing object with the key ``_END`` comes second. ``extra`` holds when the text has a
     key outside ``spec``.
     """
     m = F.get(values, F.lit(0))
     keys = F.map_keys(m)
     parts = [(m.isNotNull() & (F.size(values) == 2)
-              & F.coalesce(F.map_keys(F.get(values, F.lit(1))) == F.array(end), F.lit(False))
+              & F.get(values, F.lit(1))[_END].isNotNull()
               & (F.size(keys) == F.size(F.array_distinct(keys)))).alias("obj"),
              (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in spec]))) > 0).alias("extra")]
     for name, kind in spec.items():
@@ -89,11 +92,11 @@ def decode_json(df: DataFrame, spec: dict[str, str], value_col: str = "value") -
     the optimizer would push below these projections, copying the parse
     into the predicate.
     """
-    # The value stands in an array before an object that names the value's hash. Only what
-    # is one JSON value leaves it in second place, and no value can hold its own hash.
-    txt, end = utf8(value_col), F.xxhash64(value_col).cast("string")
-    parsed = df.withColumn("_m", F.from_json(F.concat(F.lit("["), txt, F.lit(',{"'), end, F.lit('":0}]')), "array<map<string,variant>>", _STRICT))
-    probed = parsed.withColumn("_p", _probe(F.col("_m"), end, spec))
+    # The value stands in an array before an object of one known key, which comes second
+    # only if the value is one JSON value.
+    txt = utf8(value_col)
+    parsed = df.withColumn("_m", F.from_json(F.concat(F.lit("["), txt, F.lit(',{"%s":0}]' % _END)), "array<map<string,variant>>", _STRICT))
+    probed = parsed.withColumn("_p", _probe(F.col("_m"), spec))
     p = F.col("_p")
     fields = {name: _field(p, name, kind) for name, kind in spec.items()}
     types_ok = F.lit(True)
