@@ -37,12 +37,12 @@ ship_by_value(__name__)
 
 SLICES = 48
 PER_SLICE = 4      # shingles of a slice at most, on average
-GROUPS = 128
+GROUPS = 512
 TURNS = 1          # times that members still apart are compared with a drawn one
 LEAF = 256         # members of a leaf that are compared within one task's block
 
-# 100 * shared >= 80 * (size_a + size_b - shared), with the shared number or a bound of it
-LINKED = "9L * {shared} >= 4L * (n_a + n_b)"
+# 100 * shared >= 80 * (size_a + size_b - shared); the same holds for an upper bound of the shared number
+LINKED = "9L * shared >= 4L * (n_a + n_b)"
 
 
 def shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -77,6 +77,17 @@ def _slice_keys(s: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in one byte each, or in four if one is too large for that."""
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Packed counts as one row each."""
+    rows = [np.frombuffer(c, np.uint8 if len(c) == GROUPS else np.uint32) for c in column.to_pylist()]
+    return np.stack(rows) if rows else np.zeros((0, GROUPS), np.uint8)
+
+
 def _points(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,9 +96,9 @@ def _points(words: int):
                 n.append(len(s))
                 digest.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 keys.append(_slice_keys(s) if len(s) else np.zeros(0, np.int64))
-                counts.append(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32))
+                counts.append(_packed(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)))
             yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                                   pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
+                                   pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
                                   ["id", "n", "digest", "keys", "counts"])
     return run
 
@@ -100,6 +111,14 @@ def _sets(words: int):
     return run
 
 
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose summed minima allow a link."""
+    for batch in batches:
+        most = np.minimum(_unpacked(batch.column("c_a")), _unpacked(batch.column("c_b"))).sum(1, dtype=np.int64)
+        size = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(9 * most >= 4 * size))
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact number of shingles that the two sets of each pair share."""
     for batch in batches:
@@ -113,7 +132,7 @@ def _across(rows: pa.Table) -> pa.Table:
     """Pairs of one block pair whose summed minima allow a link, across components."""
     n, label = rows["n"].to_numpy(), rows["label"].to_numpy()
     ids, home = rows["id"].to_numpy(), rows["home"].to_numpy()
-    counts = np.stack(rows["counts"].to_numpy())
+    counts = _unpacked(rows["counts"])
     out = []
     for i in np.flatnonzero(home):
         near = np.flatnonzero((label != label[i]) & ((ids > ids[i]) | ~home) & (5 * n >= 4 * n[i]) & (4 * n <= 5 * n[i]))
@@ -129,16 +148,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, points: DataFrame, words: int)
     for side in "ab":
         pairs = pairs.join(points.select(F.col("id").alias(side), F.col("n").alias("n_" + side),
                                          F.col("counts").alias("c_" + side)), side)
-    most = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda t, x: t + x)
-    pairs = saved(pairs.withColumn("most", most).where(LINKED.format(shared="most"))
-                  .select("a", "b", "n_a", "n_b"), "jaccard-pairs")
+    pairs = saved(pairs.select("a", "b", "n_a", "n_b", "c_a", "c_b").mapInArrow(
+        _possible, "a long, b long, n_a long, n_b long"), "jaccard-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias("set_" + side)), side)
     counted = pairs.select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(
         _shared, "a long, b long, n_a long, n_b long, shared long")
-    return counted.where(LINKED.format(shared="shared")).select("a", "b")
+    return counted.where(LINKED).select("a", "b")
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -158,7 +176,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of ``docs`` are not read. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    points = saved(texts.mapInArrow(_points(words), "id long, n long, digest binary, keys array<long>, counts array<int>"),
+    points = saved(texts.mapInArrow(_points(words), "id long, n long, digest binary, keys array<long>, counts binary"),
                    "jaccard-points")
     # Equal sets are one point, carried by their smallest id.
     classes = points.where("n > 0 and id is not null").groupBy("n", "digest").agg(F.min("id").alias("rep"))
@@ -170,7 +188,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = members.where("id > a").select("a", F.col("id").alias("b")).distinct()
     links = saved(_verified(pairs, texts, distinct, words), "jaccard-links")
 
-    tested = pairs
+    tested, others = pairs, members.where("id > a").select("leaf", "id")
     members = members.select("leaf", "id")
     for turn in range(TURNS):
         # Members still apart from their leaf's component meet another one, drawn anew for every leaf.
@@ -183,7 +201,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         links = saved(links.union(_verified(pairs, texts, distinct, words)), "jaccard-links")
         tested = tested.union(pairs)
 
-    members = _labelled(members, links)
+    # A leaf's first document has met all others already.
+    members = _labelled(others, links)
     mixed = members.groupBy("leaf").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")) \
         .where("low < high").select("leaf", F.ceil(F.col("size") / LEAF).cast("int").alias("blocks"))
     # A leaf's members are dealt into blocks; each pair of blocks is one group of work.
