@@ -8,9 +8,12 @@ interval of the suffix array whose longest common prefix is at least the run
 that the name stands for.
 
 A run counts when it has ``min_words`` words, parted by any white space, and
-each suffix is named at the fewest lines that reach them. These intervals suffice: a maximal repeated run
-is the union of the shortest counting runs in it, and each of those repeats as
-well. The first copy by document id and line stays; later copies are deleted.
+each suffix is named at the fewest lines that reach them. A maximal repeated run
+is the union of the shortest counting runs in it, those that begin at each of its
+lines and those that end there, and each of them repeats as well. Runs that end
+at a line are the same search on the reversed sequence, and only documents that
+share a run at all are searched again. The first copy by document id and line
+stays; later copies are deleted.
 """
 
 from __future__ import annotations
@@ -29,11 +32,12 @@ def _doubled(values: str, half: int, join: Callable[[Column, Column], Column]) -
     return F.transform(both, lambda x, i: join(x, F.get(values, i + half)))
 
 
-def _named_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """(id, first, last, name) of the shortest counting run from every line that has one."""
+def _named_runs(texts: DataFrame, min_words: int, backward: bool = False) -> DataFrame:
+    """(id, first, last, name) of the shortest counting run from every line that has one, or to every line."""
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
         i.alias("at"), F.xxhash64(x).alias("name"), F.size(F.filter(F.split(x, r"\s+"), lambda w: w != "")).alias("words")))
-    rows = texts.where("id is not null").select("id", F.filter(lines, lambda x: x.words > 0).alias("l"))
+    lines = F.filter(lines, lambda x: x.words > 0)
+    rows = texts.where("id is not null").select("id", (F.reverse(lines) if backward else lines).alias("l"))
     # Names and word counts of 2**k lines from each line on, as long as they all exist.
     levels = max(1, min_words.bit_length())
     rows = rows.select("id", F.col("l.at").alias("at"), F.col("l.name").alias("n0"), F.col("l.words").alias("w0"))
@@ -53,19 +57,23 @@ def _named_runs(texts: DataFrame, min_words: int) -> DataFrame:
 
     def run(i):
         short = F.aggregate(F.array(*map(F.lit, reversed(range(levels)))), F.struct(
-            i.cast("int").alias("to"), F.lit(0).alias("words"), F.lit(42).cast("long").alias("name")), step)
+            i.cast("int").alias("to"), F.lit(0).alias("words"), F.lit(43 if backward else 42).cast("long").alias("name")), step)
         # One more line reaches min_words, unless the document ends first.
         return F.transform(F.array(short), lambda s: F.struct(
             F.get("at", i).alias("first"), F.get("at", s.to).alias("last"), F.xxhash64(s["name"], F.get(F.get("names", F.lit(0)), s.to)).alias("name")))[0]
 
     runs = F.transform("at", lambda _, i: run(i))
     # The outer form keeps the optimizer from naming all runs again to test for empty lists.
-    return rows.select("id", F.explode_outer(runs).alias("r")).where("r.last is not null").select("id", "r.*")
+    found = rows.select("id", F.explode_outer(runs).alias("r")).where("r.last is not null")
+    return found.select("id", F.least("r.first", "r.last").alias("first"), F.greatest("r.first", "r.last").alias("last"), "r.name")
 
 
 def repeated_lines(texts: DataFrame, min_words: int = 50) -> DataFrame:
     """(id, cuts): for each document of ``texts(id, text)`` that has later copies, their line ranges."""
     runs = saved(_named_runs(texts, min_words), "line-runs")
+    shared = runs.groupBy("name").agg(F.count("*").alias("copies")).where("copies > 1")
+    again = saved(runs.join(shared, "name", "left_semi").select("id").distinct(), "line-run-documents")
+    runs = runs.union(saved(_named_runs(texts.join(again, "id", "left_semi"), min_words, backward=True), "line-runs-back"))
     original = runs.groupBy("name").agg(F.min(F.struct("id", "first", "last")).alias("o"), F.count("*").alias("copies")) \
         .where("copies > 1").select("name", "o")
     # Within the first copy's own document only runs beyond it are copies.
