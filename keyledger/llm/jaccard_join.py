@@ -203,11 +203,16 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # A leaf's first document has met all others already.
     members = _labelled(others, links)
-    mixed = members.groupBy("leaf").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")) \
-        .where("low < high").select("leaf", F.ceil(F.col("size") / LEAF).cast("int").alias("blocks"))
-    # A leaf's members are dealt into blocks; each pair of blocks is one group of work.
-    dealt = members.join(mixed, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    # Most members of a leaf share one label and need not meet each other, only the rest. Both kinds
+    # are dealt into blocks, the rest's first; each pair of blocks with one of the rest's is one group of work.
+    labels = members.groupBy("leaf", "label").count()
+    mixed = labels.groupBy("leaf").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.max("count").alias("most"),
+                                       F.sum("count").alias("size")).where("size > most") \
+        .select("leaf", "main", F.ceil(F.col("most") / LEAF).alias("main_blocks"), F.ceil((F.col("size") - F.col("most")) / LEAF).alias("rest_blocks"))
+    dealt = members.join(mixed, "leaf").withColumn("block", F.when(
+        F.col("label") == F.col("main"), F.col("rest_blocks") + F.pmod(F.xxhash64("id"), "main_blocks")).otherwise(F.pmod(F.xxhash64("id"), "rest_blocks")))
+    meets = F.when(F.col("label") == F.col("main"), F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1))).select(
         "leaf", "id", "label", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
         (F.col("block") <= F.col("other")).alias("home"))
     across = dealt.join(distinct.select("id", "n", "counts"), "id").groupBy("leaf", "x", "y").applyInArrow(_across, "a long, b long")

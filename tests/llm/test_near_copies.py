@@ -120,3 +120,38 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
             (5, "「日本で一番高い山は何ですか」"), (6, "法国的人口是多少"), (7, "name"), (8, "name it"), (9, "?!")]
     found = mark_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {r["doc_id"]: r["leaked_items"] for r in found} == {1: [1], 2: [], 3: [2], 4: [3], 5: [4], 6: [], 7: [], 8: [6], 9: []}
+
+
+def test_whole_repeated_runs_go(spark):
+    """Random documents of few distinct lines, against a search of all runs of 50 words."""
+    r = random.Random(12)
+    lines = [" ".join(prose(200 + i, r.choice((5, 12, 30, 60)))) for i in range(14)]
+    docs = {i: r.sample(lines, r.randint(1, 8)) for i in range(60)}
+    for i in range(60, 120):  # later documents repeat stretches of earlier ones
+        source = docs[r.randrange(60)]
+        a = r.randrange(len(source))
+        stretch = source[a:a + r.randint(1, 6)]
+        docs[i] = [x for x in r.sample(lines, 3) if x not in stretch] + stretch
+    first, gone = {}, {i: set() for i in docs}
+    for i, text in docs.items():
+        for a, b in itertools.combinations(range(len(text) + 1), 2):
+            run = tuple(text[a:b])
+            if sum(len(x.split()) for x in run) >= 50 and first.setdefault(run, i) != i:
+                gone[i] |= set(range(a, b))
+    want = {i: "\n".join(x for k, x in enumerate(text) if k not in gone[i]) for i, text in docs.items()}
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in docs.items()], DOCS)
+    assert {x["doc_id"]: x["text"] for x in drop_repeated_runs(rows).collect()} == want
+
+
+def test_a_large_cloud_of_copies_that_do_not_all_link(spark, monkeypatch):
+    from keyledger.llm import jaccard_join
+    monkeypatch.setattr(jaccard_join, "LEAF", 16)
+    r, words = random.Random(8), prose(77, 120)
+    rows = []
+    for i in range(240):
+        edited = list(words)
+        for _ in range(r.randint(0, 9)):
+            edited[r.randrange(len(edited))] = f"x{r.randrange(10 ** 6)}"
+        rows.append((i, " ".join(edited)))
+    got = {x["doc_id"]: (x["n_shingles"], x["component_id"]) for x in jaccard_components(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == expected_components(rows)
