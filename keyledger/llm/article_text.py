@@ -6,13 +6,15 @@ a story. A text belongs to the host's template if it stands at its place on
 most of the pages that have this place; these counts come from all pages. A
 group goes if all its texts are of the template, so a story that ends like the
 others keeps its end. Marks that the page's author left, such as ``nav`` or a
-class ``sidebar``, decide as well.
+class ``sidebar``, decide as well. A class, id or role counts by its whole name:
+``related-posts`` stands beside the article, ``related-work`` may be part of it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -30,28 +32,41 @@ BROADCAST_ROWS = 500_000  # lookup rows sent to all executors; more are joined b
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|select|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(script|style|template|noscript|textarea|select|svg|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements without content, elements that flow within a line of text, and elements that hold no article text.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup svg time tt u var wbr".split())
 OUTSIDE = frozenset("head nav header footer aside form button dialog menu iframe".split())
-# Words in a class, id or role that mark a part beside the article.
+TITLES = frozenset("p h1 h2 h3 h4 h5 h6".split())  # their ids are targets of links and say nothing of their kind
+# A class, id or role marks a part beside the article if its name has one of the
+# first words and otherwise only words of the second list, or numbers.
 ASIDE = frozenset("ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation "
                   "menu breadcrumb breadcrumbs header masthead footer sidebar side widget related recommended notice notices cookie cookies "
                   "consent alert popup modal newsletter subscribe signup login share sharing social comment comments reply replies "
                   "respond discussion disqus pagination pager toolbar search".split())
+PLAIN = frozenset("area articles bar block body bottom box button buttons column container content count dialog form global group icons "
+                  "inner item items left links list main media message outer overlay page panel posts primary reader readers right row "
+                  "secondary section site slot stories thread top unit user users widgets wrap wrapper".split())
+HEADS = frozenset("header masthead banner".split())  # within an article these hold its title
 
 SPACE = " \t\n\v\f\r"
 
 
-def _marks(attributes: str) -> frozenset[str]:
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return frozenset(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())) if named else frozenset()
+def _names(attributes: str) -> list[tuple[str, frozenset[str]]]:
+    """(attribute, words of the name) for each name in class, id and role."""
+    return [(kind.lower(), frozenset(re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())))
+            for kind, a, b, c in NAMES.findall(attributes) for name in (a or b or c).split()]
+
+
+def _beside(tag: str, names: list[tuple[str, frozenset[str]]], main: bool) -> bool:
+    """Whether a name marks the element as standing beside the article."""
+    aside = ASIDE - HEADS if main else ASIDE
+    return any(words & aside and words <= ASIDE | PLAIN for kind, words in names if not (kind == "id" and tag in TITLES))
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
@@ -60,34 +75,42 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     ``place`` is the chain of open elements, apart from inline ones.
     """
     open_tags: list[tuple[str, str, bool, bool]] = []  # tag, place, beside, main
+    count = Counter()  # open elements of each tag
     text, at = [], 0
 
     def state() -> tuple[str, bool, bool]:
         return open_tags[-1][1:] if open_tags else ("", False, False)
 
+    def close(depth: int) -> None:
+        count.subtract(x[0] for x in open_tags[depth:])
+        del open_tags[depth:]
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
             text.append(page[at:m.start()])
         at = m.end()
-        tag = m[3].lower() if m[3] else None
-        if tag is None or tag in INLINE and not (_marks(m[4]) & ASIDE):
+        if m[3] is None:
+            continue
+        tag, names = m[3].lower(), _names(m[4])
+        place, beside, main = state()
+        marked = _beside(tag, names, main)
+        if tag in INLINE and not marked and not count[tag]:
             continue
         if text:
-            yield *state(), "".join(text)
+            yield place, beside, main, "".join(text)
             text = []
         if m[2]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None:
-                del open_tags[depth:]
+            if count[tag]:
+                close(next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag))
         elif tag not in EMPTY and not m[4].endswith("/"):
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags and open_tags[-1][0] == tag:
-                open_tags.pop()  # these end where the next one begins
-            place, beside, main = state()
-            marks = _marks(m[4])
-            inner = main or tag in ("article", "main")
+                close(len(open_tags) - 1)  # these end where the next one begins
+                place, beside, main = state()
             # The header of an article holds its title; any other is the site's.
-            beside = beside or bool(marks & ASIDE) and tag not in ("body", "html", "article", "main") or tag in OUTSIDE and not (tag == "header" and main)
-            open_tags.append((tag, f"{place}/{tag}" + "".join("." + x for x in sorted(marks) if x), beside, inner))
+            beside = beside or marked and tag not in ("body", "html", "article", "main") or tag in OUTSIDE and not (tag == "header" and main)
+            words = sorted(frozenset().union(*(words for _, words in names)))
+            open_tags.append((tag, f"{place}/{tag}" + "".join("." + x for x in words), beside, main or tag in ("article", "main")))
+            count[tag] += 1
     if at < len(page):
         text.append(page[at:])
     if text:

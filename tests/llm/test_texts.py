@@ -78,6 +78,20 @@ def test_article_without_what_stands_beside_it():
     assert main_text("plain &lt;text") == "plain <text" and main_text("") == ""
 
 
+def test_article_keeps_what_only_sounds_like_its_surroundings():
+    for page, text in [
+        ('<p>Hello <svg class="i"/> big world</p><p>Second.</p>', "Hello big world Second."),
+        ("<title-bar>x</title-bar><p>Body</p>", "x Body"),
+        ('<h2 id="related-work">Related work</h2><h2 id="comments">On comments</h2>', "Related work On comments"),
+        ('<div class="entry-header"><h1>Title</h1></div><div class="header">By A</div>', "Title By A"),
+        ('<p class="social-security">Body text.</p><p data-role="menu">More.</p>', "Body text. More."),
+        ('<p>One <span class="share"><span>x</span>y</span> two</p>', "One two"),
+        ('<p>Text</p><div class="user-comments"><p>me too</p></div><section id="comment-12">no</section><div class="relatedPosts">z</div>', "Text"),
+    ]:
+        assert main_text(f"<body><article>{page}</article></body>") == text
+        assert main_text(f"<main>{page}</main>") == text
+
+
 def test_template_text_is_learned_from_pages_of_a_host(spark):
     rows = [(i, "http://h.org/%d" % i, f"<div class=x1>Our own notice</div><div class=x2><p>Story number {i}</p><p>It ends.</p></div>") for i in range(8)]
     rows += [(100, None, None), (101, "http://h.org/", "")]
