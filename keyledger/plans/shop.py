@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators import changelog, decode, enrich as enr, sales
+from keyledger.operators.restock import restocks
 from keyledger.sources.topics import read_topic
 
 
@@ -111,6 +112,11 @@ def sales_by_region_gender_as_of(spark: SparkSession, root: str) -> DataFrame:
     return sales.totals_by_region_gender(e.filter(F.col("user_found")))
 
 
+def item_restocks(spark: SparkSession, root: str) -> DataFrame:
+    """When each item's stock ran low and was refilled, by its orders in time order."""
+    return restocks(orders(spark, root))
+
+
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     return sales.orphan_orders(orders(spark, root), current_users(spark, root),
                                current_products(spark, root))
