@@ -723,3 +723,38 @@ ALL.update({
     "late_order_rank_changes": LATE_ORDER_RANK_CHANGES_SQL,
     "files_to_sales_report": FILES_TO_SALES_REPORT_SQL,
 })
+
+TRENDING_WORDS_SQL = f"""
+WITH c AS (
+  SELECT epoch_us(ts) // 3600000000 AS h, word, count(*) AS count
+  FROM ({WORD_TOKENS_SQL}) WHERE word <> '' GROUP BY ALL
+), p AS (
+  SELECT a.h, a.word, a.count, CAST(coalesce(sum(b.count), 0) AS BIGINT) AS prior_count
+  FROM c a LEFT JOIN c b ON a.word = b.word AND b.h BETWEEN a.h - 24 AND a.h - 1 GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY (count + 1) / (prior_count + 24) DESC, word) AS rank FROM p
+)
+SELECT make_timestamp(h * 3600000000) AS window_start, make_timestamp((h + 1) * 3600000000) AS window_end,
+       CAST(rank AS INTEGER) AS rank, word, count, prior_count, (count + 1) / (prior_count / 24 + 1) AS score
+FROM r WHERE rank <= 10
+"""
+
+# A name is deleted if it has a tombstone and no current profile.
+ERASE_DELETED_USERS_SQL = f"""
+WITH gone AS (
+  SELECT decode(key) AS name, max("offset") AS last FROM user_records
+  WHERE value IS NULL AND decode(key) NOT IN (SELECT name FROM ({CURRENT_USERS_SQL})) GROUP BY ALL
+), named AS (
+  SELECT "partition", "offset" FROM ({DECODED_ORDERS_SQL}) WHERE user_name IN (SELECT name FROM gone)
+)
+SELECT DISTINCT u.* FROM user_records u LEFT JOIN gone ON decode(u.key) = gone.name
+WHERE gone.name IS NULL OR u."offset" = gone.last
+UNION ALL
+SELECT DISTINCT o.* FROM order_records o ANTI JOIN named USING ("partition", "offset")
+WHERE decode(o.key) NOT IN (SELECT name FROM gone)
+"""
+
+ALL.update({
+    "trending_words": TRENDING_WORDS_SQL,
+    "erase_deleted_users": ERASE_DELETED_USERS_SQL,
+})

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.operators import decode, records as rec
+from keyledger.operators.erasure import erase_deleted_users as without_deleted_users
 from keyledger.plans.shop import orders
-from keyledger.sources.topics import partition_scan as scan_partitions, read_topic
+from keyledger.schemas import RECORD
+from keyledger.session import scratch_path
+from keyledger.sources.topics import partition_scan as scan_partitions, read_topic, write_topic
 
 ALL_TOPICS = ["orders", "users", "items", "words"]
 
@@ -20,6 +25,20 @@ def dedupe_archived_records(spark: SparkSession, root: str) -> DataFrame:
     return rec.dedupe_records(_all(spark, root))
 
 
+def erase_deleted_users(spark: SparkSession, root: str) -> DataFrame:
+    """The users and orders topics rewritten without the users who deleted their profile.
+
+    Writes one cleaned table per topic into a fresh folder under the shared
+    checkpoint folder and returns the records of both.
+    """
+    work = scratch_path(spark, "erase_deleted_users")
+    cleaned = without_deleted_users(read_topic(spark, root, "users"), read_topic(spark, root, "orders"))
+    tables = [os.path.join(work, topic) for topic in ("users", "orders")]
+    for rows, path in zip(cleaned, tables):
+        write_topic(rows, path)
+    return spark.read.schema(RECORD).parquet(tables[0]).unionByName(spark.read.schema(RECORD).parquet(tables[1])).select(*RECORD.fieldNames())
+
+
 def partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     return rec.partition_offsets(_all(spark, root))
 

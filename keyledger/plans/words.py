@@ -46,6 +46,11 @@ def top_words_per_window(spark: SparkSession, root: str) -> DataFrame:
     return W.top_words(_words(spark, root), 3_600_000, 10)
 
 
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words of each clock hour that rose most against the day before."""
+    return W.trending_words(_words(spark, root))
+
+
 def encode_count_records(spark: SparkSession, root: str) -> DataFrame:
     """Flushed counts as keyed records: key = word bytes, value = 4-byte count."""
     c = flushed_word_count(spark, root)
@@ -59,18 +64,18 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     return frequent_items(w, "word", support=0.001, error=0.0001)
 
 
-def _stream_time(spark: SparkSession, root: str, inclusive: bool) -> DataFrame:
+def _stream_time(spark: SparkSession, root: str) -> DataFrame:
     """Tokens with their partition's stream time when their record arrived.
 
     Stream time is the latest record time among the partition's records at
-    lower offsets (``inclusive`` adds the record itself), scanned per range
-    of offsets so that no partition gathers into one task.
+    lower offsets, scanned per range of offsets so that no partition gathers
+    into one task.
     """
     from keyledger.operators.prefix import prefix_scan
     recs = (read_topic(spark, root, "words").select("partition", "offset", "timestamp", "value")
             .distinct().withColumn("_us", F.unix_micros("timestamp")))
     seen = prefix_scan(recs, "partition", ["offset"], F.floor(F.col("offset") / 65536),
-                       [("_stream_us", "max", "_us")], inclusive=inclusive)
+                       [("_stream_us", "max", "_us")], inclusive=False)
     words = W.word_rows(seen, dedupe=False)
     return words.join(seen.select("partition", "offset", "_stream_us"), ["partition", "offset"])
 
@@ -85,25 +90,9 @@ def watermarked_word_count(spark: SparkSession, root: str, delay_ms: int = 10_00
     dropped; each window's count is final once emitted.
     """
     from keyledger.operators.windows import tumbling_start, window_bounds
-    t = _stream_time(spark, root, inclusive=False)
+    t = _stream_time(spark, root)
     start = tumbling_start("ts", size_ms)
     too_late = (start + F.lit(size_ms)) * F.lit(1000) <= F.col("_stream_us") - F.lit(delay_ms * 1000)
     kept = t.filter(F.col("_stream_us").isNull() | ~too_late).withColumn("_start", start)
     c = kept.groupBy("_start", "word").agg(F.count(F.lit(1)).alias("count"))
     return c.select(*window_bounds(F.col("_start"), size_ms), "word", "count")
-
-
-def word_count_processor(spark: SparkSession, root: str, period_ms: int = 1_000) -> DataFrame:
-    """Counts each partition's processor emits at its punctuations.
-
-    A processor per topic partition counts words and, whenever its stream
-    time (the latest record time seen, this record included) enters a new
-    period, emits every count since the last punctuation and clears them.
-    A late record is therefore counted in the punctuation current when it
-    arrives, not in the period of its own time.
-    """
-    t = _stream_time(spark, root, inclusive=True)
-    flush_us = (F.floor(F.col("_stream_us") / F.lit(period_ms * 1000)) + 1) * F.lit(period_ms * 1000)
-    c = (t.withColumn("_flush", flush_us).groupBy("partition", "_flush", "word")
-          .agg(F.count(F.lit(1)).alias("count")))
-    return c.select("partition", F.timestamp_micros("_flush").alias("flush_time"), "word", "count")

@@ -65,6 +65,15 @@ def land_in_lots(records: DataFrame, path: str, max_records: int = 500) -> None:
     records.select(*RECORD.fieldNames()).write.option("maxRecordsPerFile", max_records).parquet(path)
 
 
+def write_topic(records: DataFrame, path: str) -> None:
+    """Write a topic's records laid out by partition and sorted by offset within it.
+
+    Readers of one partition or of a range of offsets skip the rest.
+    """
+    (records.repartition("partition", F.floor(F.col("offset") / 65536)).sortWithinPartitions("partition", "offset")
+        .write.mode("overwrite").partitionBy("partition").parquet(path))
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per log record, dropping landed copies.
 
