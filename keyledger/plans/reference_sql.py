@@ -758,3 +758,21 @@ ALL.update({
     "trending_words": TRENDING_WORDS_SQL,
     "erase_deleted_users": ERASE_DELETED_USERS_SQL,
 })
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT user_name, item_name FROM ({DECODED_ORDERS_SQL}) WHERE user_name IS NOT NULL AND item_name IS NOT NULL
+), n AS (SELECT item_name, count(*) AS buyers FROM b GROUP BY ALL),
+p AS (
+  SELECT x.item_name, y.item_name AS other_item, count(*) AS common_buyers
+  FROM b x JOIN b y ON x.user_name = y.user_name AND x.item_name <> y.item_name GROUP BY ALL HAVING count(*) >= 5
+), s AS (
+  SELECT p.*, common_buyers / (n.buyers + m.buyers - common_buyers) AS similarity
+  FROM p JOIN n ON p.item_name = n.item_name JOIN n m ON p.other_item = m.item_name
+)
+SELECT item_name, CAST(row_number() OVER (PARTITION BY item_name ORDER BY similarity DESC, other_item) AS INTEGER) AS rank,
+       other_item, common_buyers, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+ALL["items_bought_together"] = ITEMS_BOUGHT_TOGETHER_SQL

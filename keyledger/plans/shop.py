@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators import changelog, decode, enrich as enr, sales
+from keyledger.operators.affinity import bought_together
 from keyledger.operators.restock import restocks
 from keyledger.sources.topics import read_topic
 
@@ -117,6 +118,11 @@ def item_restocks(spark: SparkSession, root: str) -> DataFrame:
     return restocks(orders(spark, root))
 
 
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each item, the ten items that share most of its buyers."""
+    return bought_together(orders(spark, root))
+
+
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     return sales.orphan_orders(orders(spark, root), current_users(spark, root),
                                current_products(spark, root))
