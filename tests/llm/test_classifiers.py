@@ -54,6 +54,35 @@ def test_quality_on_unseen_texts(spark):
     assert {x["score"] for x in score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_learns_from_unlabelled_documents_of_every_source(spark):
+    """No label covers the sources "fine" and "spam"; the metadata view learns them from what the content view is sure of."""
+    r = random.Random(8)
+    rows = []
+    for i in range(1500):
+        good, labelled = i % 3 > 0, i < 700
+        words = [f"word{r.randrange(900)}" for _ in range(r.randint(20, 80))]
+        text = " ".join(words).capitalize() + "." if good else " ".join(w.upper() + "!!" for w in words)
+        usual = r.random() < 0.9  # of the labelled sources, each has a few texts of the other kind
+        source = ("good site" if good == usual else "bad site") if labelled else ("fine" if good else "spam")
+        rows.append((i, text, source, "en"))
+    # Empty texts say nothing by themselves.
+    rows += [(2000, "", "fine", "en"), (2001, "", "spam", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(700)] * 2, "id long, label int")
+    first, again = ({x["doc_id"]: x["score"] for x in score_quality(docs, labels).collect()} for _ in range(2))
+    assert first == again
+    assert sum((first[i] >= 0.5) == (i % 3 > 0) for i in range(700, 1500)) >= 790
+    assert first[2000] > first[2001] + 0.01
+
+
+def test_quality_of_repeated_and_missing_rows(spark):
+    schema = "doc_id long, text string, source string, lang string"
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "id long, label int")
+    docs = spark.createDataFrame([(1, "A text.", "s", "en"), (1, "A text.", "s", "en"), (2, "B!!", "s", None), (None, None, None, None)], schema)
+    assert sorted(str(x["doc_id"]) for x in score_quality(docs, labels).collect()) == ["1", "1", "2", "None"]
+    assert score_quality(docs.limit(0), labels).collect() == []
+
+
 RULES = [("allow", "org", "/"), ("block", "bad.org", "/x/")]
 
 
