@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 LEAST = 8             # words of the shortest item that may have changed words
 SPAN, SHARE = 13, 0.8  # a passage: this many words, and the share of them that must agree
-BROADCAST_ROWS = 1_000_000  # largest lookup side sent to all executors, about 50 MB
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 64 << 20  # largest lookup side sent to all executors
 
 
 # Punctuation and spaces beyond ASCII, or a character of a script that puts no spaces between words.
@@ -47,9 +47,14 @@ def _seeds(rows: DataFrame, seeds: Sequence[Sequence[int]], *keys: str) -> DataF
     return placed.select(*keys, F.inline(hashed))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Marks a lookup side for broadcast if its rows are few enough, else leaves a shuffled join."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, words: str | None = None) -> DataFrame:
+    """Marks a lookup side for broadcast if its rows and bytes are few enough, else leaves a shuffled join.
+
+    A row counts as 50 bytes, and the strings of its list ``words`` on top.
+    """
+    size = F.lit(50) if words is None else 50 + 16 * F.size(words) + F.octet_length(F.concat_ws("", F.col(words).cast("array<string>")))
+    rows, total = df.limit(BROADCAST_ROWS + 1).agg(F.count(F.lit(1)), F.sum(size.cast("bigint"))).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and (total or 0) <= BROADCAST_BYTES else df
 
 
 def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     same = F.transform("item_words", lambda w, j: F.when(F.when(F.col("start") + j >= 0, F.get("words", F.col("start") + j)) == w, 1).otherwise(0))
     passage = F.exists(F.sequence(F.lit(1), F.size("same") - size + 1), lambda i: F.aggregate(
         F.slice("same", i, size), F.lit(0), lambda t, x: t + x) >= F.when(size < LEAST, size).otherwise(F.ceil(size * F.lit(SHARE))))
-    return hits.join(near, "id").join(_small(items.withColumnRenamed("words", "item_words")), "item").select("id", "item", same.alias("same"), "item_words") \
+    return hits.join(near, "id").join(_small(items.withColumnRenamed("words", "item_words"), "item_words"), "item").select("id", "item", same.alias("same"), "item_words") \
         .where(passage).select("id", "item").distinct()
 
 
@@ -94,5 +99,5 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     lists = leaks.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("item")).alias("__items")).checkpoint()
     names = [c for c in docs.columns if c != found_col]
     empty = F.array().cast(lists.schema["__items"].dataType)
-    return docs.select(*names, F.col(id_col).alias("__id")).join(_small(lists), "__id", "left").select(
+    return docs.select(*names, F.col(id_col).alias("__id")).join(_small(lists, "__items"), "__id", "left").select(
         *names, F.coalesce("__items", empty).alias(found_col))

@@ -117,3 +117,15 @@ def test_unmarked_menus_go(spark):
     rows = [(i, f"http://h.org/{i}", "<ul>" + "".join(f"<li><a>{x}</a></li>" for x in ("Home", "News", "About") if x != ("Home", "News", "About", "")[i % 4])
              + f"</ul><div><p>Story {i}</p><p>It ends.</p></div>") for i in range(12)]
     assert articles(spark, rows) == {i: f"Story {i} It ends." for i in range(12)}
+
+
+def test_leaks_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    from keyledger.llm import decontaminate
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"x {item} y"), (2, item.replace("w9", "other")), (3, "clean words only"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", item), ("b", "nobody has this long passage of words at all here"), ("c", "clean words")], "item_id string, text string")
+    found = []
+    for limit in (decontaminate.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", limit)
+        found.append({r["doc_id"]: r["leaked_items"] for r in decontaminate.mark_leaks(docs, items).collect()})
+    assert found[0] == found[1] == {1: ["a"], 2: ["a"], 3: ["c"], 4: []}
