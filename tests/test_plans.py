@@ -19,6 +19,7 @@ def test_records_are_parsed_once_and_before_the_shuffle(spark, data_dir, job):
 
 
 def test_ranking_does_not_shuffle_the_windows(spark, data_dir):
+    """The rows of the windows come last: nothing sorts or shuffles them."""
     plan = shop.category_ranking(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    above = plan[:plan.index("Generate explode(sequence(_from")]
-    assert "Window" in above and "Exchange" not in above
+    above, below = plan.split("Generate posexplode(_ranks")
+    assert "Window" in below and not re.search("Window|Sort|Exchange", above)
