@@ -23,3 +23,9 @@ def test_ranking_does_not_shuffle_the_windows(spark, data_dir):
     plan = shop.category_ranking(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     above, below = plan.split("Generate posexplode(_ranks")
     assert "Window" in below and not re.search("Window|Sort|Exchange", above)
+
+
+def test_orders_reach_their_windows_in_one_shuffle(spark, data_dir):
+    plan = shop.hopping_item_sales(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("item_type#" in line or "_block#" in line for line in exchanges) == 1
