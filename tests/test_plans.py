@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from keyledger.plans import shop
+from keyledger.plans import reports, shop
 
 
 
@@ -29,3 +29,9 @@ def test_orders_reach_their_windows_in_one_shuffle(spark, data_dir):
     plan = shop.hopping_item_sales(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("item_type#" in line or "_block#" in line for line in exchanges) == 1
+
+
+def test_ranking_lines_are_written_as_the_windows_come(spark, data_dir):
+    plan = reports.ranking_report_text(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Window|Sort|Exchange", plan.split("Generate posexplode(_ranks")[0])
+    assert "Generate posexplode(_ranks" in plan
