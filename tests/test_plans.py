@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from keyledger.plans import reports, shop
+from keyledger.plans import reports, shop, streams
 
 
 
@@ -35,3 +35,10 @@ def test_ranking_lines_are_written_as_the_windows_come(spark, data_dir):
     plan = reports.ranking_report_text(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Window|Sort|Exchange", plan.split("Generate posexplode(_ranks")[0])
     assert "Generate posexplode(_ranks" in plan
+
+
+def test_latest_rankings_of_the_stream_are_read_without_a_shuffle(spark, data_dir):
+    plan = streams.category_ranking_stream(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Generate posexplode(_ranks")
+    assert not re.search("Window|Sort|Exchange|Aggregate", above)
+    assert "Exchange hashpartitioning" not in below.split("BroadcastExchange")[0]
