item_restocks: shuffle the orders once on their way to running sums

Symptom: item_restocks shuffled 417 MB and read 615 MB of it for 74 MB of order records.
Evidence: orders were shuffled to remove copies, again to sum up units by item and hour, and a third time for the highest sum so far, whose scan also repeated the first one.
Fix: the shuffle that removes copies now lays the orders out by item and hour, and one scan finds both the sum and its highest value before each order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2146 -> 2045 s, shuffle 4.76 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 51 -> 58 s, peak JVM execution memory of a task 386 -> 373 MB; at 6 GB of input CPU 11885 -> 10258 s, shuffle 30.44 -> 15.10 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 170 -> 169 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2020 -> 2068 s, shuffle 4.76 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 50 -> 59 s, peak JVM execution memory of a task 386 -> 373 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.schemas import ITEM_FIELDS, ORDER_FIELDS, USER_FIELDS
@@ -198,9 +198,23 @@ def _reject() -> list[Column | str]:
     return ["partition", "offset", utf8("key").alias("key_text"), F.col("_reason").alias("reason"), utf8("value").alias("raw_value")]
 
 
-def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed orders, one per accepted record (copies of a record count once)."""
-    return _taken(records, *_order(), dedupe=dedupe)
+def decode_orders(records: DataFrame, dedupe: bool = True, near: str | None = None) -> DataFrame:
+    """Typed orders, one per accepted record (copies of a record count once).
+
+    ``near`` names a column, such as the buyer. Orders that agree in it and in the
+    hour of their time, which is added as ``hour``, are then in one task, sorted by
+    time, partition and offset. One shuffle and sort does that and removes copies,
+    which agree in every column and so are neighbours.
+    """
+    if near is None:
+        return _taken(records, *_order(), dedupe=dedupe)
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    rows = _taken(records, *_order(), dedupe=False).repartition(near, hour).withColumn("hour", hour)
+    if not dedupe:
+        return rows
+    order = [near, "hour", "ts", "partition", "offset"]
+    copies = Window.partitionBy(*order, *(c for c in rows.columns if c not in order)).orderBy("offset")
+    return rows.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
 
 
 def order_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ earlier chunks. The table of chunk totals has one row per (key, chunk), far
 smaller than the rows, and its per-key window sees only a key's chunks.
 
 Everything is a deterministic DataFrame plan; supported aggregates are the
-associative 'sum', 'count' and 'max'.
+associative 'sum', 'count' and 'max', and 'peak', the highest value of a sum.
 """
 
 from __future__ import annotations
@@ -41,28 +41,52 @@ def _combine(how: str, local: Column, carry: Column) -> Column:
 
 
 def prefix_scan(df: DataFrame, key: str, order: list[str], chunk: Column,
-                specs: list[tuple[str, str, str]], inclusive: bool = True) -> DataFrame:
+                specs: list[tuple[str, str, str]], inclusive: bool = True, small_chunks: bool = False) -> DataFrame:
     """Add running aggregates per ``key`` in ``order``.
 
     ``chunk`` must not decrease along ``order`` within a key. ``specs``
-    lists (output column, 'sum' | 'count' | 'max', source column).
+    lists (output column, 'sum' | 'count' | 'max' | 'peak', source column).
+    The source of a 'peak' is the output column of a 'sum' in ``specs``; it is
+    the highest value that this running sum reached, after any row.
     ``inclusive`` includes the current row; otherwise the aggregate covers
     the rows strictly before it (null for a key's first row).
+
+    Chunk totals are an aggregate of their own, which reduces long chunks before
+    the shuffle. With ``small_chunks`` they are read off each chunk's last row
+    instead, as an aggregate would hold nearly as many groups as there are rows.
     """
     d = df.withColumn("_chunk", chunk)
-    frame_end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(key, "_chunk").orderBy(*order)
-                     .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = d.select("*", *[_agg(how, src).over(w_local).alias(f"_l_{out}") for out, how, src in specs])
-    totals = d.groupBy(key, "_chunk").agg(*[_agg(how, src).alias(f"_t_{out}") for out, how, src in specs])
+    in_order = Window.partitionBy(key, "_chunk").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    summed = {out: src for out, how, src in specs if how == "sum"}
+    peaks = {out: src for out, how, src in specs if how == "peak"}
+    d = d.select("*", *[F.sum(summed[src]).over(so_far).alias(f"_s_{out}") for out, src in peaks.items()])
+    steps = [(out, "max", f"_s_{out}") if how == "peak" else (out, how, src) for out, how, src in specs]
+
+    local = d.select("*", *[_agg(how, src).over(so_far if inclusive else before).alias(f"_l_{out}") for out, how, src in steps])
+    if small_chunks:
+        totals = d.select(key, "_chunk", *[_agg(how, src).over(so_far).alias(f"_t_{out}") for out, how, src in steps],
+                          F.lead(F.lit(True)).over(in_order).alias("_more")).filter("_more is null")
+    else:
+        totals = d.groupBy(key, "_chunk").agg(*[_agg(how, src).alias(f"_t_{out}") for out, how, src in steps])
+
+    def above(src: str, value: str) -> Column:
+        """A sum within a chunk, counted from the key's first row."""
+        return F.coalesce(F.col(f"_c_{src}"), F.lit(0)) + F.col(value)
+
     w_prev = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(key, "_chunk", *[
-        (F.max if how == "max" else F.sum)(f"_t_{out}").over(w_prev).alias(f"_c_{out}")
-        for out, how, _ in specs])
+    carries = totals.select("*", *[(F.max if how == "max" else F.sum)(f"_t_{out}").over(w_prev).alias(f"_c_{out}")
+                                   for out, how, _ in steps if out not in peaks])
+    carries = carries.select("*", *[F.max(above(src, f"_t_{out}")).over(w_prev).alias(f"_c_{out}") for out, src in peaks.items()])
+    # A key's first chunk has nothing to add.
+    carries = carries.select(key, "_chunk", *[f"_c_{out}" for out, *_ in specs]).filter(
+        " or ".join(f"_c_{out} is not null" for out, *_ in specs))
     j = local.join(carries, [key, "_chunk"], "left")
     outs = []
-    for out, how, _ in specs:
-        v = _combine(how, F.col(f"_l_{out}"), F.col(f"_c_{out}"))
+    for out, how, _ in steps:
+        within = above(peaks[out], f"_l_{out}") if out in peaks else F.col(f"_l_{out}")
+        v = _combine(how, within, F.col(f"_c_{out}"))
         if how == "count":
             v = F.coalesce(v, F.lit(0)) if inclusive else v
         outs.append(v.alias(out))

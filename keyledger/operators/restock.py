@@ -29,15 +29,17 @@ from keyledger.operators.prefix import prefix_scan
 ship_by_value(__name__)
 
 FAN_IN = 4096  # tables that one task combines
+HOUR = "floor(unix_seconds(ts) / 3600)"
 
 
-def new_highs(orders: DataFrame) -> DataFrame:
+def new_highs(orders: DataFrame, hour: str = HOUR) -> DataFrame:
     """Orders that lift the units sold of their item to a new high, with that sum as ``sold``."""
-    o = orders.filter("item_name is not null").select("item_name", "ts", "partition", "offset", F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"))
-    order, hour = ["ts", "partition", "offset"], F.floor(F.unix_seconds("ts") / 3600)
-    sums = prefix_scan(o, "item_name", order, hour, [("sold", "sum", "quantity")])
-    highs = prefix_scan(sums, "item_name", order, hour, [("before", "max", "sold")], inclusive=False)
-    return highs.filter(F.col("sold") > F.greatest(F.coalesce("before", F.lit(0)), F.lit(0))).drop("before", "quantity")
+    o = orders.filter("item_name is not null").select(
+        "item_name", "ts", "partition", "offset", F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"), F.expr(hour).alias("hour"))
+    sums = prefix_scan(o, "item_name", ["ts", "partition", "offset"], F.col("hour"),
+                       [("earlier", "sum", "quantity"), ("before", "peak", "earlier")], inclusive=False, small_chunks=True)
+    highs = sums.withColumn("sold", F.coalesce("earlier", F.lit(0)) + F.col("quantity"))
+    return highs.filter(F.col("sold") > F.greatest(F.coalesce("before", F.lit(0)), F.lit(0))).select("item_name", "ts", "partition", "offset", "sold")
 
 
 def _follow(sold: np.ndarray, due: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,17 +71,19 @@ def _table(item: str, chunk: int, start: np.ndarray, due: np.ndarray, refills: n
     return pd.DataFrame({"item_name": item, "chunk": chunk, "upto": start[ends], "due": due[ends], "refills": refills[ends]})
 
 
-def restocks(orders: DataFrame, full: int = 500, low: int = 100, chunk_units: int = 1 << 18, fan_in: int = FAN_IN) -> DataFrame:
+def restocks(orders: DataFrame, full: int = 500, low: int = 100, chunk_units: int = 1 << 18, fan_in: int = FAN_IN,
+             hour: str = HOUR) -> DataFrame:
     """Every refill of every item: the order that caused it, the stock it left and the units refilled.
 
     Each item starts with ``full`` units. Its orders are taken in order of
     ``ts``, ``partition`` and ``offset``; a negative quantity is a return. If an
     order leaves ``low`` units or fewer, stock is set to ``full`` before the
     next one. Orders without an item are left out, and a missing quantity
-    counts as 0.
+    counts as 0. ``hour`` gives the hour of ``ts``; if it is a column by which, and by
+    item, the orders are already laid out, they are not shuffled for it again.
     """
     gap = full - low
-    highs = new_highs(orders).withColumn("chunk", F.floor(F.col("sold") / chunk_units)).checkpoint()
+    highs = new_highs(orders, hour).withColumn("chunk", F.floor(F.col("sold") / chunk_units)).checkpoint()
     schema = "item_name string, chunk long, upto long, due long, refills long"
 
     def summarise(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -18,8 +18,8 @@ from keyledger.operators.restock import restocks
 from keyledger.sources.topics import read_topic
 
 
-def orders(spark: SparkSession, root: str) -> DataFrame:
-    return decode.decode_orders(read_topic(spark, root, "orders"))
+def orders(spark: SparkSession, root: str, near: str | None = None) -> DataFrame:
+    return decode.decode_orders(read_topic(spark, root, "orders"), near=near)
 
 
 def decoded_users(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
@@ -115,7 +115,7 @@ def sales_by_region_gender_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def item_restocks(spark: SparkSession, root: str) -> DataFrame:
     """When each item's stock ran low and was refilled, by its orders in time order."""
-    return restocks(orders(spark, root))
+    return restocks(orders(spark, root, near="item_name"), hour="hour")
 
 
 def items_bought_together(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_copies_count_once_and_rejects_partition_the_records(spark):
     assert bad == sum(1 for _, r, _ in ORDER_VALUES if r)
 
 
+def test_orders_laid_out_by_a_column_are_the_same(spark):
+    """With copies, with other orders under the same offset, and without a name."""
+    values = [v for v, _, _ in ORDER_VALUES]
+    recs = _records(spark, values).unionByName(_records(spark, values)).unionByName(_records(spark, values[::-1]))
+    want = decode.decode_orders(recs)
+    for near in ("user_name", "item_name"):
+        got = decode.decode_orders(recs, near=near).drop("hour")
+        assert got.count() > 5 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_user_tombstone_kept_and_bad_values_dropped(spark):
     values = ['{"name":"u","address":"X ","gender":"Male","age":"41"}', None,
               '{"name":"u","address":null,"gender":null}', '{"name":"u","age":-3}',

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from keyledger.operators.restock import new_highs
 from keyledger.plans import reports, shop, streams
 
 
@@ -31,6 +32,15 @@ def test_orders_reach_their_windows_in_one_shuffle(spark, data_dir):
     assert sum("item_type#" in line or "_block#" in line for line in exchanges) == 1
 
 
+@pytest.mark.parametrize("job, key", [(lambda *at: new_highs(shop.orders(*at, near="item_name"), "hour"), "item_name")])
+def test_running_sums_shuffle_the_orders_once(spark, data_dir, job, key):
+    """Beyond that, only the totals of chunks are shuffled, which have no order's offset."""
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    rows = [line for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line and "item_key#" not in line and re.search(r"\boffset#", below)]
+    assert rows and all(f"{key}#" in line and "unix_seconds(" in line for line in rows)
+
+
 def test_ranking_lines_are_written_as_the_windows_come(spark, data_dir):
     plan = reports.ranking_report_text(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Window|Sort|Exchange", plan.split("Generate posexplode(_ranks")[0])

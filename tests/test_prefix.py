@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,20 @@ def test_exclusive_prefix(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("small_chunks", [False, True])
+def test_highest_sum_before_each_row(spark, small_chunks):
+    r = random.Random(7)
+    rows = [(r.choice(["hot", "hot", "a", None]), i, r.choice([-9, -2, 0, 3, 4, None])) for i in range(2000)] + [("none", 1, None), ("none", 90, None)]
+    df = spark.createDataFrame(rows, "key string, t long, v long")
+    got = prefix_scan(df.filter("key is not null"), "key", ["t"], F.floor(F.col("t") / 40),
+                      [("s", "sum", "v"), ("top", "peak", "s"), ("c", "count", "v")], inclusive=False, small_chunks=small_chunks)
+    w = Window.partitionBy("key").orderBy("t")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    want = df.filter("key is not null").withColumn("_s", F.sum("v").over(w)).select(
+        "key", "t", "v", F.sum("v").over(before).alias("s"), F.max("_s").over(before).alias("top"), F.count("*").over(before).alias("c"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_keyed_fold_with_user_functions(spark):
     from keyledger.operators.prefix import keyed_fold
     random.seed(5)
