@@ -42,10 +42,10 @@ def current_products(spark: SparkSession, root: str) -> DataFrame:
     return changelog.current_items(decoded_items(spark, root, dedupe=False))
 
 
-def enriched_orders(spark: SparkSession, root: str) -> DataFrame:
+def enriched_orders(spark: SparkSession, root: str, near: str | None = None) -> DataFrame:
     """Every order with its buyer's current profile and item's current listing."""
-    return enr.enrich(orders(spark, root), current_users(spark, root),
-                      current_products(spark, root))
+    return enr.enrich(orders(spark, root, near), current_users(spark, root),
+                      current_products(spark, root), keep=("hour",) if near else ())
 
 
 def local_sales_by_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -264,11 +264,11 @@ def running_user_spend(spark: SparkSession, root: str) -> DataFrame:
     tasks. Money is folded as exact decimals.
     """
     from keyledger.operators.prefix import prefix_scan
-    e = (enriched_orders(spark, root).filter(F.col("user_name").isNotNull())
-         .select("partition", "offset", "user_name", "ts", "amount",
+    e = (enriched_orders(spark, root, near="user_name").filter(F.col("user_name").isNotNull())
+         .select("partition", "offset", "user_name", "ts", "hour", "amount",
                  enr.exact_amount().alias("_exact"), F.coalesce(enr.amount_beyond(), F.lit(0.0)).alias("_beyond")))
-    s = prefix_scan(e, "user_name", ["ts", "partition", "offset"], F.date_trunc("hour", "ts"),
-                    [("_run", "sum", "_exact"), ("_over", "sum", "_beyond"), ("running_orders", "count", "_exact")])
+    s = prefix_scan(e, "user_name", ["ts", "partition", "offset"], F.col("hour"),
+                    [("_run", "sum", "_exact"), ("_over", "sum", "_beyond"), ("running_orders", "count", "_exact")], small_chunks=True)
     return s.select("partition", "offset", "user_name", "ts", "amount",
                     (F.col("_run").cast("double") + F.col("_over")).alias("running_amount"),
                     F.col("running_orders").cast("bigint"))

@@ -32,7 +32,8 @@ def test_orders_reach_their_windows_in_one_shuffle(spark, data_dir):
     assert sum("item_type#" in line or "_block#" in line for line in exchanges) == 1
 
 
-@pytest.mark.parametrize("job, key", [(lambda *at: new_highs(shop.orders(*at, near="item_name"), "hour"), "item_name")])
+@pytest.mark.parametrize("job, key", [(lambda *at: new_highs(shop.orders(*at, near="item_name"), "hour"), "item_name"),
+                                      (shop.running_user_spend, "user_name")])
 def test_running_sums_shuffle_the_orders_once(spark, data_dir, job, key):
     """Beyond that, only the totals of chunks are shuffled, which have no order's offset."""
     plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
