hopping_word_count: add up windows from seconds, without copying them first

Symptom: hopping_word_count spills to disk where memory is short, 532 MB at 420,840 chat lines with 1 GB for six tasks.
Evidence: each second's count of a word was copied into its five windows and then grouped, so two stages held and one shuffle carried five rows for each second and word; all of the spill was in these two stages.
Fix: the seconds are laid out by word and hour, sorted, and added up per window as the windows are written. Windows are no longer grouped or shuffled.
Effect: at 1 GB of input CPU 921 -> 582 s, shuffle 3.66 -> 1.58 GB, spill 1.82 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 1174 -> 419 MB; at 6 GB of input CPU 3456 -> 2036 s, shuffle 19.19 -> 8.83 GB, spill 9.03 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1141 -> 940 MB; with hot keys, at 1 GB of input CPU 880 -> 616 s, shuffle 3.66 -> 1.58 GB, spill 1.82 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 1174 -> 419 MB.

@@ -2,9 +2,9 @@
 
 All windows are aligned to the Unix epoch and half-open, [start, end).
 
-Hopping windows with few overlaps (a token in 5 windows of 5 s every 1 s,
-an order in 4 windows of 1 day every 6 h) are formed by exploding each row
-into the window starts that hold it, then aggregating.
+Hopping windows with few overlaps (an order in 4 windows of 1 day every 6 h)
+are formed by exploding each row into the window starts that hold it, then
+aggregating.
 
 Long sliding windows (1 h every 5 s: 720 windows per order) are formed from
 panes: rows are aggregated into hop-sized panes per key. A pane enters

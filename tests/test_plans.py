@@ -6,7 +6,7 @@ import re
 import pytest
 
 from keyledger.operators.restock import new_highs
-from keyledger.plans import reports, shop, streams
+from keyledger.plans import reports, shop, streams, words
 
 
 
@@ -32,6 +32,13 @@ def test_orders_reach_their_windows_in_one_shuffle(spark, data_dir):
     assert sum("item_type#" in line or "_block#" in line for line in exchanges) == 1
 
 
+def test_word_windows_are_written_as_they_come(spark, data_dir):
+    """The rows of the windows, several for each second and word, are neither grouped nor shuffled."""
+    plan = words.hopping_word_count(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Generate inline(")
+    assert "Window" in below and not re.search("Window|Sort|Exchange|Aggregate", above)
+
+
 @pytest.mark.parametrize("job, key", [(lambda *at: new_highs(shop.orders(*at, near="item_name"), "hour"), "item_name"),
                                       (shop.running_user_spend, "user_name")])
 def test_running_sums_shuffle_the_orders_once(spark, data_dir, job, key):

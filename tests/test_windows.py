@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyledger.operators.windows import sliding_sales
+from keyledger.operators.words import hopping_counts
 
 DAY = 86_400_000
 
@@ -55,3 +57,13 @@ def test_sliding_matches_brute_force(spark, size, hop, method):
     got_map = {(r.item_name, r.window_ms): (round(r.exact * 10_000), r.qty, r.orders, r.last_qty) for r in got}
     assert len(got) == len(got_map)
     assert got_map == want
+
+
+def test_hopping_word_counts_equal_brute_force(spark):
+    """Around the hours at which windows are dealt out anew, with gaps, and without a time."""
+    r, hour = random.Random(11), 3_600_000
+    rows = [(r.choice(["a", "a", "b", ""]), r.choice([-hour, 0, 5 * hour]) + r.randrange(-9000, 9000)) for _ in range(150)] + [("b", None)]
+    words = spark.createDataFrame(rows, "word string, ms long").select("word", F.timestamp_millis("ms").alias("ts"))
+    want = Counter((ms // 1000 * 1000 - back, word) for word, ms in rows if ms is not None for back in range(0, 5000, 1000))
+    got = hopping_counts(words, 5000, 1000).select(F.unix_millis("window_start"), "word", "count", F.unix_millis("window_end")).collect()
+    assert sorted(map(tuple, got)) == sorted((start, word, n, start + 5000) for (start, word), n in want.items())
